@@ -46,3 +46,20 @@ def day_folders(
         if len(name) == 13 and (first is None or day >= first) and (last is None or day <= last):
             found.append((day, f"{base.rstrip('/')}/{name}"))
     return sorted(found)
+
+
+def empty_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
+    """``(name, modification time in ms)`` of the zero-length files in ``folder``.
+
+    Spark's file scans split files by length and so skip empty ones; callers
+    that must see every file add these back.  Only lengths are checked here,
+    no file is opened.
+    """
+    fs, p = _fs(spark, folder)
+    found = []
+    for status in fs.listStatus(p):
+        if status.getLen() == 0 and status.isFile():
+            name = status.getPath().getName()
+            if name.endswith(suffix):
+                found.append((name, status.getModificationTime()))
+    return found

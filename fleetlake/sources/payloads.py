@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources.files import empty_files
 
-def read_payloads(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+
+def read_payloads(spark: SparkSession, folder: str, suffix: str = ".json") -> DataFrame:
     """One payload row per stored body file ``<batch_id>.json`` in ``folder``.
 
     ``batch_id`` is the file name without its ending, ``received_at`` the
     file's modification time (as precise as the store keeps it) and ``body``
     the whole file decoded as UTF-8, byte for byte.  Nothing is parsed here.
     Files are read whole by the binary file source, which packs many small
-    files into each task.
+    files into each task.  That source skips empty files, so they are found
+    by their length in the folder listing and added as empty bodies.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(
-        F.regexp_extract(F.col("path"), r"([^/]+)\.json$", 1).alias("batch_id"),
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    stem = r"([^/]+)" + suffix.replace(".", r"\.") + "$"
+    bodies = files.select(
+        F.regexp_extract(F.col("path"), stem, 1).alias("batch_id"),
         F.col("modificationTime").cast("timestamp").alias("received_at"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
     )
+    empty = empty_files(spark, folder, suffix)
+    if not empty:
+        return bodies
+    rows = [(name[: -len(suffix)], ms, "") for name, ms in empty]
+    blanks = spark.createDataFrame(rows, "batch_id STRING, ms BIGINT, body STRING").select(
+        "batch_id", F.timestamp_millis(F.col("ms")).alias("received_at"), "body"
+    )
+    return bodies.unionByName(blanks)
