@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # ISO date-time: a day, then optionally "T" or one space, a time, a fraction of
 # any length and a "Z" or "+HH:MM" / "-HH:MM" offset.  No offset means UTC.
-ISO_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent, no spaces.
@@ -21,45 +21,49 @@ DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 # Epoch numbers whose magnitude exceeds this are milliseconds, else seconds.
 MILLIS_ABOVE = 2e10
 
-# Instants outside these years are not representable as ISO day-times.
-_FIRST = "0001-01-01 00:00:00"
-_LAST = "9999-12-31 23:59:59.999999"
+# Epoch bounds of the instants 0001-01-01T00:00:00 and 9999-12-31T23:59:59.999999,
+# in seconds and in milliseconds.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799.999999
+FIRST_MILLI, LAST_MILLI = -62135596800000, 253402300799999.999
 
 NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _in_range(ts: Column) -> Column:
-    return F.when(
-        ts.between(F.lit(_FIRST).cast("timestamp"), F.lit(_LAST).cast("timestamp")), ts
-    )
-
-
 def parse_iso_utc(text: Column) -> Column:
     """ISO text to a UTC instant, or null when it is not an accepted form.
 
-    Fraction digits past microseconds are cut, not rounded; impossible dates
-    and times give null.
+    The strict pattern gates Spark's cast, which cuts fraction digits past
+    microseconds and gives null for impossible dates and times.  Text with no
+    offset is read in the session zone, which fleetlake pins to UTC.
     """
-    day, time_part, frac, zone = (F.regexp_extract(text, ISO_TIME, i) for i in range(1, 5))
-    normal = F.concat(
-        day,
-        F.lit("T"),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(text.rlike(ISO_TIME), _in_range(normal.try_cast("timestamp")))
+    return F.when(text.rlike(ISO_TIME) & ~text.startswith("0000"), text.try_cast("timestamp"))
 
 
-def epoch_to_utc(number_text: Column) -> Column:
-    """Epoch text (seconds, or milliseconds above 2e10 in magnitude) to an instant.
+def epoch_number(text: Column) -> Column:
+    """Epoch text as an exact decimal (null when it is not a decimal number)."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,12)"))
+
+
+def epoch_in_range(x: Column) -> Column:
+    """Whether an epoch number names an instant in years 1 to 9999."""
+    return F.when(
+        F.abs(x) > F.lit(MILLIS_ABOVE), x.between(F.lit(FIRST_MILLI), F.lit(LAST_MILLI))
+    ).otherwise(x.between(F.lit(FIRST_SECOND), F.lit(LAST_SECOND)))
+
+
+def epoch_instant(x: Column) -> Column:
+    """An in-range epoch number (seconds, or milliseconds above 2e10) as an instant.
 
     Digits past microseconds are cut toward zero.
     """
-    x = number_text.try_cast("decimal(38,12)")
     micros = F.when(F.abs(x) > F.lit(MILLIS_ABOVE), x * F.lit(1000)).otherwise(x * F.lit(1000000))
-    return F.when(F.abs(x) < F.lit(1e15), _in_range(F.timestamp_micros(micros.cast("bigint"))))
+    return F.timestamp_micros(micros.cast("bigint"))
+
+
+def epoch_to_utc(number_text: Column) -> Column:
+    """Epoch text to a UTC instant, or null when it is not an in-range number."""
+    x = epoch_number(number_text)
+    return F.when(epoch_in_range(x), epoch_instant(x))
 
 
 def is_numeric_variant(kind: Column) -> Column:
@@ -67,18 +71,21 @@ def is_numeric_variant(kind: Column) -> Column:
     return kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
 
 
-def ts_from_variant(v: Column) -> Column:
-    """A reading's ``ts`` field (a variant) to a UTC instant, or null.
+def ts_from_parts(kind: Column, text: Column) -> Column:
+    """A ``ts`` field, given its variant type name and text, as a UTC instant.
 
     Strings are ISO text or a plain number; JSON numbers are epoch times.
     Booleans, null, objects, arrays and other text give null.
     """
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
+    is_text = kind == "STRING"
     return F.when(
-        kind == "STRING",
-        F.when(text.rlike(DECIMAL_NUMBER), epoch_to_utc(text)).otherwise(parse_iso_utc(text)),
-    ).when(is_numeric_variant(kind), epoch_to_utc(text))
+        is_numeric_variant(kind) | (is_text & text.rlike(DECIMAL_NUMBER)), epoch_to_utc(text)
+    ).when(is_text, parse_iso_utc(text))
+
+
+def ts_from_variant(v: Column) -> Column:
+    """A reading's ``ts`` field (a variant) as a UTC instant, or null."""
+    return ts_from_parts(F.schema_of_variant(v), F.try_variant_get(v, "$", "string"))
 
 
 def iso_timestamp(ts: Column) -> Column:

@@ -21,26 +21,41 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~(F.isnan(x) | x.isin(float("inf"), float("-inf"))), x)
 
 
+def value_from_parts(kind: Column, text: Column, number: Column) -> Column:
+    """A ``value`` field as a double, given its variant type name, text and number.
+
+    JSON numbers are taken as they are; a string holding exactly a decimal
+    number is parsed; booleans give 1.0 and 0.0; NaN and the infinities give
+    null.  Anything else gives null.
+    """
+    raw = (
+        F.when(is_numeric_variant(kind), number)
+        .when((kind == "STRING") & text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+        .when(kind == "BOOLEAN", F.when(text == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+    )
+    return finite_or_null(raw)
+
+
+def value_accepted(kind: Column, text: Column) -> Column:
+    """Whether a ``value`` field is acceptable: a number, a decimal string or a boolean."""
+    return F.coalesce(
+        is_numeric_variant(kind)
+        | ((kind == "STRING") & text.rlike(DECIMAL_NUMBER))
+        | (kind == "BOOLEAN"),
+        F.lit(False),
+    )
+
+
 def value_from_variant(v: Column) -> tuple[Column, Column]:
     """A reading's ``value`` field (a variant) as ``(double, accepted)``.
 
-    JSON numbers are taken as they are; a string holding exactly a decimal
-    number is parsed; booleans give 1.0 and 0.0.  NaN and the infinities are
-    accepted with a null value.  Anything else (other text, arrays, objects,
-    null, a missing field) is not accepted and gives null.
+    NaN and the infinities are accepted with a null value.  Other text,
+    arrays, objects, null and a missing field are not accepted.
     """
     kind = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
-    from_string = kind == "STRING"
-    numeric = is_numeric_variant(kind)
-    boolean = kind == "BOOLEAN"
-    raw = (
-        F.when(numeric, F.try_variant_get(v, "$", "double"))
-        .when(from_string & text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-        .when(boolean, F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-    )
-    accepted = numeric | (from_string & text.rlike(DECIMAL_NUMBER)) | boolean
-    return finite_or_null(raw), F.coalesce(accepted, F.lit(False))
+    number = F.try_variant_get(v, "$", "double")
+    return value_from_parts(kind, text, number), value_accepted(kind, text)
 
 
 def is_non_negative(value: Column) -> Column:

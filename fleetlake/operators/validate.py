@@ -18,8 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.timestamps import arrival_date, batch_key, ts_from_variant
-from fleetlake.functions.values import value_from_variant
+from fleetlake.functions.timestamps import (
+    DECIMAL_NUMBER,
+    arrival_date,
+    batch_key,
+    epoch_in_range,
+    epoch_instant,
+    is_numeric_variant,
+    parse_iso_utc,
+)
+from fleetlake.functions.values import value_accepted, value_from_parts
+from fleetlake.session import use_utc
 
 BODY_SCHEMA = "metrics ARRAY<VARIANT>"
 # Single quotes are not JSON; NaN and Infinity tokens are read as numbers.
@@ -28,26 +37,83 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 OK, EMPTY, INVALID = "ok", "empty", "invalid"
 
 
-def _check_element(e: Column) -> Column:
-    """Coerce one element of ``metrics`` and record which fields pass."""
-    is_object = F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
-    dev = F.try_variant_get(e, "$.device_id", "variant")
-    device_ok = F.coalesce(F.schema_of_variant(dev) == "STRING", F.lit(False))
-    ts = ts_from_variant(F.try_variant_get(e, "$.ts", "variant"))
-    value, value_ok = value_from_variant(F.try_variant_get(e, "$.value", "variant"))
-    ts_ok = ts.isNotNull()
+# Elements are checked in stages, each a ``transform`` over the array.  Spark
+# evaluates lambda bodies without common-subexpression elimination, so every
+# costly step (variant lookups, type names, regex gates, casts) gets its own
+# stage and later stages only read its struct fields.
+
+
+def _field_variants(e: Column) -> Column:
+    return F.struct(
+        e.alias("e"),
+        F.try_variant_get(e, "$.device_id", "variant").alias("dev"),
+        F.try_variant_get(e, "$.ts", "variant").alias("ts"),
+        F.try_variant_get(e, "$.value", "variant").alias("value"),
+    )
+
+
+def _field_kinds(f: Column) -> Column:
+    dev, ts, value = f["dev"], f["ts"], f["value"]
+    has_field = dev.isNotNull() | ts.isNotNull() | value.isNotNull()
+    return F.struct(
+        F.when(has_field, F.lit(True))
+        .otherwise(F.coalesce(F.schema_of_variant(f["e"]).startswith("OBJECT"), F.lit(False)))
+        .alias("is_object"),
+        F.schema_of_variant(dev).alias("dev_kind"),
+        F.try_variant_get(dev, "$", "string").alias("dev_text"),
+        F.schema_of_variant(ts).alias("ts_kind"),
+        F.try_variant_get(ts, "$", "string").alias("ts_text"),
+        F.schema_of_variant(value).alias("value_kind"),
+        F.try_variant_get(value, "$", "string").alias("value_text"),
+        F.try_variant_get(value, "$", "double").alias("value_number"),
+    )
+
+
+def _field_values(k: Column) -> Column:
+    ts_kind, ts_text = k["ts_kind"], k["ts_text"]
+    epoch = is_numeric_variant(ts_kind) | ((ts_kind == "STRING") & ts_text.rlike(DECIMAL_NUMBER))
+    dev_ok = F.coalesce(k["dev_kind"] == "STRING", F.lit(False))
+    return F.struct(
+        k["is_object"].alias("is_object"),
+        dev_ok.alias("device_ok"),
+        F.when(dev_ok, k["dev_text"]).alias("device_id"),
+        F.when(epoch, ts_text.try_cast("decimal(38,12)")).alias("epoch"),
+        F.when(~epoch & (ts_kind == "STRING"), parse_iso_utc(ts_text)).alias("iso"),
+        value_from_parts(k["value_kind"], k["value_text"], k["value_number"]).alias("value"),
+        value_accepted(k["value_kind"], k["value_text"]).alias("value_ok"),
+    )
+
+
+def _field_checks(v: Column) -> Column:
+    x = v["epoch"]
+    epoch_ok = F.coalesce(epoch_in_range(x), F.lit(False))
+    ts_ok = v["is_object"] & (epoch_ok | v["iso"].isNotNull())
+    device_ok = v["is_object"] & v["device_ok"]
+    value_ok = v["is_object"] & v["value_ok"]
     return F.struct(
-        is_object.alias("is_object"),
-        F.when(device_ok, F.try_variant_get(dev, "$", "string")).alias("device_id"),
-        ts.alias("ts"),
-        value.alias("value"),
-        (is_object & device_ok).alias("device_ok"),
-        (is_object & ts_ok).alias("ts_ok"),
-        (is_object & value_ok).alias("value_ok"),
-        (is_object & device_ok & ts_ok & value_ok).alias("ok"),
+        v["is_object"].alias("is_object"),
+        v["device_id"].alias("device_id"),
+        F.when(epoch_ok, epoch_instant(x)).otherwise(v["iso"]).alias("ts"),
+        v["value"].alias("value"),
+        device_ok.alias("device_ok"),
+        ts_ok.alias("ts_ok"),
+        value_ok.alias("value_ok"),
+        (device_ok & ts_ok & value_ok).alias("ok"),
     )
 
 
+def check_readings(metrics: Column) -> Column:
+    """Coerce every element of a ``metrics`` array and record which fields pass.
+
+    Each element becomes a struct: is_object, device_id, ts, value, and the
+    flags device_ok, ts_ok, value_ok and ok.
+    """
+    stages = F.transform(metrics, _field_variants)
+    for stage in (_field_kinds, _field_values, _field_checks):
+        stages = F.transform(stages, stage)
+    return stages
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with their parsed readings, status and accepted count.
 
@@ -57,7 +123,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     accepted: all of them when ok, else 0).
     """
     metrics = F.from_json(F.col("body"), BODY_SCHEMA, JSON_OPTIONS).getField("metrics")
-    parsed = payloads.withColumn("readings", F.transform(metrics, _check_element))
+    use_utc(payloads.sparkSession)
+    parsed = payloads.withColumn("readings", check_readings(metrics))
     readings = F.col("readings")
     body_ok = readings.isNotNull()
     all_ok = F.forall(readings, lambda r: r.getField("ok"))

@@ -45,7 +45,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def payloads(spark, tables_dir):
-    return _table(spark, tables_dir, "payloads").select("batch_id", "received_at", "body")
+    """Payload rows, spread over the cluster's cores when they arrive in fewer splits.
+
+    Parsing bodies costs far more than reading them, so a small table of big
+    bodies stored in one split is worth a round-robin shuffle; a table that
+    already arrives in many splits is left as it is.
+    """
+    df = _table(spark, tables_dir, "payloads").select("batch_id", "received_at", "body")
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def readings(spark, tables_dir):
