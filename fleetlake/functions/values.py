@@ -68,16 +68,18 @@ def mean_half_up_2dp(value: Column) -> Column:
 
     Each double is taken at its shortest decimal form (Spark casts doubles to
     decimals through it) and summed exactly as an integer number of 1e-12
-    units, so ties such as 1.005 round the same way whatever order the rows
-    are summed in.  The rounded mean is then the nearest double.  Groups with
+    units (an exact decimal sum), so ties such as 1.005 round the same way
+    whatever order the rows are summed in.  The rounded mean is then the nearest double.  Groups with
     a value of 1e18 or more use the floating-point mean instead.
     """
     unit = F.lit(Decimal(10) ** MEAN_SCALE)
-    units = (value.try_cast(f"decimal(30,{MEAN_SCALE})") * unit).cast("decimal(38,0)")
-    total = F.sum(units)
+    # Per row only a cast; the sum of decimals is exact.  Scaling the total to
+    # whole units, and the rounding, happen once per group.
+    total = F.sum(value.try_cast(f"decimal(30,{MEAN_SCALE})"))
+    units = (total * unit).cast("decimal(38,0)")
     n = F.count(value).cast("decimal(20,0)")
-    # cents = floor((200 * total + n * unit) / (2 * n * unit)), in exact integers
-    numer = total * F.lit(Decimal(200)) + n * unit
+    # cents = floor((200 * units + n * unit) / (2 * n * unit)), in exact integers
+    numer = units * F.lit(Decimal(200)) + n * unit
     denom = n * F.lit(Decimal(2) * Decimal(10) ** MEAN_SCALE)
     cents = (numer - F.pmod(numer, denom)) / denom
     exact = (cents / F.lit(Decimal(100))).cast("double")

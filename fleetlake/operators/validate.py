@@ -124,7 +124,12 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     """
     metrics = F.from_json(F.col("body"), BODY_SCHEMA, JSON_OPTIONS).getField("metrics")
     use_utc(payloads.sparkSession)
-    parsed = payloads.withColumn("readings", check_readings(metrics))
+    # The checks run inside a one-row generator: Catalyst does not push
+    # filters on the status into a generator, so the checks run once per
+    # payload, after any repartition, instead of being inlined into every
+    # filter that reads the status.
+    checks = F.array(F.struct(check_readings(metrics).alias("readings")))
+    parsed = payloads.select("*", F.inline(checks))
     readings = F.col("readings")
     body_ok = readings.isNotNull()
     all_ok = F.forall(readings, lambda r: r.getField("ok"))
