@@ -114,3 +114,54 @@ def test_validation_matches_python_rules(spark, data_dir, scale):
     for r in receipts.collect():
         got_status.setdefault(r.batch_id, []).append(r.status)
     assert {k: sorted(v) for k, v in got_status.items()} == {k: sorted(v) for k, v in status.items()}
+
+
+def _python_statuses(rows):
+    out = []
+    for r in rows:
+        parsed = expected(r["body"])
+        if parsed is None:
+            out.append((r, "invalid", 0, [(None, "body")]))
+            continue
+        bad = []
+        for pos, e in enumerate(json.loads(r["body"])["metrics"]):
+            if not isinstance(e, dict):
+                bad.append((pos, "element"))
+                continue
+            dev, ts, (value, accepted) = parsed[pos][0], parsed[pos][1], value_of(e.get("value"))
+            bad += [(pos, f) for f, good in (("device_id", dev is not None), ("ts", ts is not None),
+                                               ("value", accepted)) if not good]
+        if bad:
+            out.append((r, "invalid", 0, bad))
+        elif not parsed:
+            out.append((r, "empty", 0, []))
+        else:
+            out.append((r, "ok", len(parsed), []))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejections_and_daily_status_match_python_rules(spark, data_dir, scale):
+    rows = pq.read_table(data_dir / scale / "payloads.parquet").to_pylist()
+    statuses = _python_statuses(rows)
+    tables_dir = str(data_dir / scale)
+
+    want_details = sorted((r["batch_id"], pos, f) for r, _, _, bad in statuses for pos, f in bad)
+    got_details = sorted(tuple(r) for r in tables.rejection_details(spark, tables_dir).collect())
+    assert got_details == want_details
+
+    want_days = {}
+    for r, status, count, _ in statuses:
+        day = r["received_at"].astimezone(dt.timezone.utc).date()
+        batches, readings = want_days.get((day, status), (0, 0))
+        want_days[(day, status)] = (batches + 1, readings + count)
+    got_days = {(r.dt, r.status): (r.batches, r.readings)
+                for r in tables.ingest_status_by_day(spark, tables_dir).collect()}
+    assert got_days == want_days
+
+    want_invalid = sorted(r["batch_id"] for r, status, _, _ in statuses if status == "invalid")
+    got_invalid = sorted(r.batch_id for r in tables.reject_invalid_batches(spark, tables_dir).collect())
+    assert got_invalid == want_invalid
+    want_empty = sorted(r["batch_id"] for r, status, _, _ in statuses if status == "empty")
+    got_empty = sorted(r.batch_id for r in tables.reject_empty_batches(spark, tables_dir).collect())
+    assert got_empty == want_empty
