@@ -8,12 +8,19 @@ from fleetlake.functions.timestamps import (
     epoch_to_utc,
     iso_timestamp,
     parse_iso_utc,
+    ts_from_parts,
     ts_from_variant,
 )
 from fleetlake.functions.values import (
     finite_or_null,
     is_non_negative,
+    max_value,
     mean_half_up_2dp,
+    min_value,
+    reading_count,
+    round_2dp,
+    value_accepted,
+    value_from_parts,
     value_from_variant,
 )
 
@@ -25,11 +32,18 @@ __all__ = [
     "finite_or_null",
     "is_non_negative",
     "iso_timestamp",
+    "max_value",
+    "min_value",
     "json_line",
     "mean_half_up_2dp",
     "parse_iso_day",
     "parse_iso_utc",
+    "reading_count",
+    "round_2dp",
     "resolve_process_date",
+    "ts_from_parts",
     "ts_from_variant",
+    "value_accepted",
+    "value_from_parts",
     "value_from_variant",
 ]

@@ -84,3 +84,23 @@ def mean_half_up_2dp(value: Column) -> Column:
     cents = (numer - F.pmod(numer, denom)) / denom
     exact = (cents / F.lit(Decimal(100))).cast("double")
     return F.when(F.max(value) < F.lit(EXACT_BELOW), exact).otherwise(F.round(F.avg(value), 2))
+
+
+def round_2dp(c: Column) -> Column:
+    """Round to two places, half up (not banker's rounding)."""
+    return F.round(c, 2)
+
+
+def reading_count() -> Column:
+    """Aggregate: readings counted, repeated rows included."""
+    return F.count(F.lit(1))
+
+
+def min_value(c: Column) -> Column:
+    """Aggregate: the smallest value, unrounded."""
+    return F.min(c)
+
+
+def max_value(c: Column) -> Column:
+    """Aggregate: the largest value, unrounded."""
+    return F.max(c)

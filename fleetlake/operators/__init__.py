@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators: validation, rollup, merge and audits."""
 
-from fleetlake.operators.audit import ingest_status_by_day, late_readings_by_day
+from fleetlake.operators.audit import ingest_status_by_day, late_readings_by_day, summary_drift
 from fleetlake.operators.merge import (
     merge_actions,
     merge_insert,
@@ -13,15 +13,19 @@ from fleetlake.operators.rollup import (
     daily_rollup,
     day_summary,
     device_figures,
+    stamp_processed_at,
     filter_day,
     filter_days,
     filter_non_negative,
 )
 from fleetlake.operators.validate import (
+    assign_arrival_day,
     check_payloads,
+    check_readings,
     coerce_value,
     flatten_batches,
     ingest_receipts,
+    project_readings,
     reject_empty_batches,
     reject_invalid_batches,
     rejection_details,
@@ -30,8 +34,10 @@ from fleetlake.operators.validate import (
 )
 
 __all__ = [
+    "assign_arrival_day",
     "avg_value",
     "check_payloads",
+    "check_readings",
     "coerce_value",
     "daily_rollup",
     "day_summary",
@@ -48,9 +54,12 @@ __all__ = [
     "merge_match",
     "merge_update",
     "merge_upsert",
+    "project_readings",
     "reject_empty_batches",
     "reject_invalid_batches",
     "rejection_details",
+    "stamp_processed_at",
+    "summary_drift",
     "to_utc",
     "validate_readings",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.timestamps import arrival_date
+from fleetlake.operators.rollup import device_figures
 
 
 def ingest_status_by_day(checked: DataFrame) -> DataFrame:
@@ -35,3 +36,58 @@ def late_readings_by_day(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("ts").isNull()).alias("no_time"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def summary_drift(target: DataFrame, raw: DataFrame) -> DataFrame:
+    """Summary rows that disagree with a fresh rollup of the lake.
+
+    One row per (dt, device_id) with a problem, and its ``issue``:
+
+    * ``duplicate`` - the key is stored more than once;
+    * ``missing`` - the lake has clean readings for it but no row is stored;
+    * ``orphan`` - a row is stored but the lake has no clean readings for it;
+    * ``stale`` - one row is stored and its count, mean, minimum or maximum
+      differ from the fresh figures (``processed_at`` plays no part).
+
+    Columns: dt, device_id, issue, stored_rows, stored_count, fresh_count.
+    Both sides are aggregated on the keys, so the join reuses their
+    partitioning; nothing is broadcast.
+    """
+    stored = target.groupBy("dt", "device_id").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.max("count").alias("stored_count"),
+        F.min("avg_val").alias("s_avg"),
+        F.min("min_val").alias("s_min"),
+        F.min("max_val").alias("s_max"),
+    )
+    fresh = device_figures(raw).select(
+        "dt", "device_id",
+        F.col("count").alias("fresh_count"),
+        F.col("avg_val").alias("f_avg"),
+        F.col("min_val").alias("f_min"),
+        F.col("max_val").alias("f_max"),
+    )
+    both = stored.join(fresh, ["dt", "device_id"], "full_outer")
+    differs = ~(
+        (F.col("stored_count") == F.col("fresh_count"))
+        & F.col("s_avg").eqNullSafe(F.col("f_avg"))
+        & F.col("s_min").eqNullSafe(F.col("f_min"))
+        & F.col("s_max").eqNullSafe(F.col("f_max"))
+    )
+    issue = (
+        F.when(F.col("stored_rows") > 1, F.lit("duplicate"))
+        .when(F.col("stored_rows").isNull(), F.lit("missing"))
+        .when(F.col("fresh_count").isNull(), F.lit("orphan"))
+        .when(differs, F.lit("stale"))
+    )
+    return (
+        both.select(
+            "dt",
+            "device_id",
+            issue.alias("issue"),
+            F.coalesce(F.col("stored_rows"), F.lit(0)).alias("stored_rows"),
+            "stored_count",
+            "fresh_count",
+        )
+        .where(F.col("issue").isNotNull())
+    )

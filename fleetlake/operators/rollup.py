@@ -13,7 +13,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.values import is_non_negative, mean_half_up_2dp
+from fleetlake.functions.values import (
+    is_non_negative,
+    max_value,
+    mean_half_up_2dp,
+    min_value,
+    reading_count,
+)
 from fleetlake.schemas import SUMMARY_NAMES
 from fleetlake.session import as_date, instant
 
@@ -40,21 +46,26 @@ def device_figures(raw: DataFrame) -> DataFrame:
         filter_non_negative(raw)
         .groupBy("dt", "device_id")
         .agg(
-            F.count(F.lit(1)).alias("count"),
+            reading_count().alias("count"),
             mean_half_up_2dp(v).alias("avg_val"),
-            F.min(v).alias("min_val"),
-            F.max(v).alias("max_val"),
+            min_value(v).alias("min_val"),
+            max_value(v).alias("max_val"),
         )
     )
 
 
+def stamp_processed_at(df: DataFrame, run_time: datetime | str | None = None) -> DataFrame:
+    """Stamp every row with the run's time (the query's start time by default)."""
+    return df.withColumn("processed_at", instant(run_time))
+
+
 def daily_rollup(raw: DataFrame, run_time: datetime | str | None = None) -> DataFrame:
     """Summary rows for every arrival day present, stamped with the run time.
 
     A device whose readings that day are all negative or null gets no row.
     The reading's own ``ts`` plays no part.
     """
-    return device_figures(raw).withColumn("processed_at", instant(run_time)).select(*SUMMARY_NAMES)
+    return stamp_processed_at(device_figures(raw), run_time).select(*SUMMARY_NAMES)
 
 
 def day_summary(raw: DataFrame, day: date | str) -> DataFrame:

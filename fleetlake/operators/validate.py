@@ -201,21 +201,29 @@ def reject_empty_batches(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == EMPTY).select("batch_id", "received_at")
 
 
+def assign_arrival_day(df: DataFrame) -> DataFrame:
+    """The late-data rule: ``dt`` is the UTC day the batch arrived.
+
+    No watermark applies: late and future readings are never dropped, they
+    count under the day their batch arrived.
+    """
+    return df.withColumn("dt", arrival_date(F.col("received_at")))
+
+
+def project_readings(df: DataFrame) -> DataFrame:
+    """Keep only the declared reading fields and the batch columns."""
+    return df.select("batch_id", "received_at", "position", "device_id", "ts", "value")
+
+
 def flatten_batches(checked: DataFrame) -> DataFrame:
     """One row per reading of each accepted payload, in body order.
 
     Only the declared fields are kept, and ``dt`` is the UTC day the batch
     arrived, never the reading's own day.
     """
-    return _elements(checked.where(F.col("status") == OK), "batch_id", "received_at").select(
-        "batch_id",
-        "received_at",
-        "position",
-        F.col("r.device_id").alias("device_id"),
-        F.col("r.ts").alias("ts"),
-        F.col("r.value").alias("value"),
-        arrival_date(F.col("received_at")).alias("dt"),
-    )
+    elements = _elements(checked.where(F.col("status") == OK), "batch_id", "received_at")
+    readings = elements.select("batch_id", "received_at", "position", "r.device_id", "r.ts", "r.value")
+    return assign_arrival_day(project_readings(readings))
 
 
 def ingest_receipts(checked: DataFrame, prefix: str = "raw") -> DataFrame:

@@ -29,7 +29,12 @@ def ingest_batches(
     succeeds, and returned from there.  A storage error fails the call.
     """
     use_utc(spark)
-    checked = check_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep what both writes need (not the bodies), parsed once for both.
+    checked = (
+        check_payloads(payloads)
+        .select("batch_id", "received_at", "status", "count", "readings")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         write_raw(flatten_batches(checked), lake_root, prefix)
         receipts_path = receipts_path or work_dir(spark, "receipts")

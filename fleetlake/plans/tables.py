@@ -187,6 +187,10 @@ def merge_upsert(spark, tables_dir):
     return summary.read_summary(spark, path)
 
 
+def summary_drift(spark, tables_dir):
+    return ops.summary_drift(target(spark, tables_dir), readings(spark, tables_dir))
+
+
 def enforce_summary_schema(spark, tables_dir):
     return schemas.enforce_summary_schema(target(spark, tables_dir))
 
