@@ -1,6 +1,11 @@
 """DataFrame-to-DataFrame operators: validation, rollup, merge and audits."""
 
-from fleetlake.operators.audit import ingest_status_by_day, late_readings_by_day, summary_drift
+from fleetlake.operators.audit import (
+    device_activity,
+    ingest_status_by_day,
+    late_readings_by_day,
+    summary_drift,
+)
 from fleetlake.operators.merge import (
     merge_actions,
     merge_insert,
@@ -41,6 +46,7 @@ __all__ = [
     "coerce_value",
     "daily_rollup",
     "day_summary",
+    "device_activity",
     "device_figures",
     "filter_day",
     "filter_days",

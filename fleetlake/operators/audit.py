@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.timestamps import arrival_date
+from fleetlake.functions.values import is_non_negative
 from fleetlake.operators.rollup import device_figures
 
 
@@ -91,3 +92,20 @@ def summary_drift(target: DataFrame, raw: DataFrame) -> DataFrame:
         )
         .where(F.col("issue").isNotNull())
     )
+
+
+def device_activity(raw: DataFrame) -> DataFrame:
+    """Per device: first and last arrival day, days with readings, readings and clean readings.
+
+    Columns: device_id, first_dt, last_dt, active_days, readings, clean_readings.
+    The distinct-day count is planned as a two-level aggregation, grouping by
+    (device_id, dt) first, so a device with a large share of all readings is
+    combined on the map side like any other.
+    """
+    return raw.groupBy("device_id").agg(
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count_distinct("dt").alias("active_days"),
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(is_non_negative(F.col("value"))).alias("clean_readings"),
+    )

@@ -187,6 +187,10 @@ def merge_upsert(spark, tables_dir):
     return summary.read_summary(spark, path)
 
 
+def device_activity(spark, tables_dir):
+    return ops.device_activity(readings(spark, tables_dir))
+
+
 def summary_drift(spark, tables_dir):
     return ops.summary_drift(target(spark, tables_dir), readings(spark, tables_dir))
 
