@@ -95,10 +95,12 @@ def iso_timestamp(ts: Column) -> Column:
     with exactly six fraction digits.  Null stays null.
     """
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNotNull(), F.concat(
-        whole, F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("+00:00")
-    ))
+    # The fraction from the epoch microseconds: cheaper than a second format.
+    micros = F.pmod(F.unix_micros(ts), F.lit(1000000))
+    frac = F.when(micros == 0, F.lit("")).otherwise(
+        F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
+    )
+    return F.concat(whole, frac, F.lit("+00:00"))
 
 
 def arrival_date(received_at: Column) -> Column:
