@@ -22,7 +22,7 @@ from fleetlake.operators.merge import INSERT, UPDATE, merge_actions
 from fleetlake.operators.rollup import daily_rollup, filter_day, filter_days
 from fleetlake.schemas import REPORT, SUMMARY_NAMES
 from fleetlake.session import as_date, checkpoint_root, use_utc
-from fleetlake.sources.lake import require_day_bounds
+from fleetlake.sources.lake import require_day_bounds, scan_raw
 from fleetlake.sources.summary import read_summary, write_daily
 
 
@@ -36,7 +36,7 @@ def default_process_date(run_time: datetime) -> date:
     return run_time.astimezone(timezone.utc).date() - timedelta(days=1)
 
 
-def env_label(env: str | None) -> str:
+def resolve_env(env: str | None) -> str:
     """Environment label: lower-cased as given, not trimmed; None means dev."""
     return "dev" if env is None else env.lower()
 
@@ -70,17 +70,24 @@ def upsert_days(
     return changed
 
 
+def lake_or_frame(spark: SparkSession, raw: DataFrame | str, first: date, last: date) -> DataFrame:
+    """Readings of the days ``first`` to ``last``: scanned from a lake root, or a given frame."""
+    if isinstance(raw, str):
+        return scan_raw(spark, raw, first, last)
+    return filter_days(raw, first, last)
+
+
 def _report(spark, days, changed, env, job_id) -> DataFrame:
     rows = []
     for day in days:
         inserted, updated = changed.get(day, (0, 0))
-        rows.append((day, env_label(env), job_id, inserted + updated, inserted, updated))
+        rows.append((day, resolve_env(env), job_id, inserted + updated, inserted, updated))
     return spark.createDataFrame(rows, REPORT)
 
 
 def run_daily(
     spark: SparkSession,
-    raw: DataFrame,
+    raw: DataFrame | str,
     target_path: str,
     day: date | str | None = None,
     run_time: datetime | None = None,
@@ -89,8 +96,8 @@ def run_daily(
 ) -> DataFrame:
     """Roll up one arrival day and upsert it into the summary table.
 
-    ``raw`` is the lake (``scan_raw`` over the day, or any readings frame with
-    a ``dt`` column; the day filter is pushed to its scan).  The day defaults
+    ``raw`` is a lake root (only the day's folder is read) or any readings
+    frame with a ``dt`` column (the day filter is pushed to its scan).  The day defaults
     to yesterday in UTC at ``run_time``, which defaults to now.  Returns the
     one-row run report; a day without surviving readings changes nothing and
     reports zeros.
@@ -98,14 +105,14 @@ def run_daily(
     use_utc(spark)
     run_time = run_time or run_time_now()
     day = as_date(day) if day is not None else default_process_date(run_time)
-    source = daily_rollup(filter_day(raw, day), run_time)
+    source = daily_rollup(lake_or_frame(spark, raw, day, day), run_time)
     changed = upsert_days(spark, source, target_path, [day])
     return _report(spark, [day], changed, env, job_id)
 
 
 def backfill_range(
     spark: SparkSession,
-    raw: DataFrame,
+    raw: DataFrame | str,
     target_path: str,
     first: date | str | None,
     last: date | str | None,
@@ -123,14 +130,14 @@ def backfill_range(
     first, last = require_day_bounds(first, last)
     run_time = run_time or run_time_now()
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    source = daily_rollup(filter_days(raw, first, last), run_time)
+    source = daily_rollup(lake_or_frame(spark, raw, first, last), run_time)
     changed = upsert_days(spark, source, target_path, days)
     return _report(spark, days, changed, env, job_id)
 
 
 def run_report(
     target: DataFrame,
-    raw: DataFrame,
+    raw: DataFrame | str,
     day: date | str,
     env: str | None = None,
     job_id: str | None = None,
@@ -142,7 +149,7 @@ def run_report(
     ``updated`` the target rows whose key is in the source (each occurrence).
     """
     day = as_date(day)
-    source = daily_rollup(filter_day(raw, day), run_time)
+    source = daily_rollup(lake_or_frame(target.sparkSession, raw, day, day), run_time)
     merged = merge_actions(filter_day(target, day), source)
     counts = merged.agg(
         F.count_if(F.col("action") == INSERT).alias("inserted"),
@@ -150,7 +157,7 @@ def run_report(
     )
     return counts.select(
         F.lit(day).alias("process_date"),
-        F.lit(env_label(env)).alias("env"),
+        F.lit(resolve_env(env)).alias("env"),
         F.lit(job_id).cast("string").alias("job_id"),
         (F.col("inserted") + F.col("updated")).alias("affected_rows"),
         F.col("inserted"),

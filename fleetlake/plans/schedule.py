@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import env_label, resolve_process_date
 from fleetlake.operators.rollup import device_figures
-from fleetlake.plans.daily import upsert_days
+from fleetlake.plans.daily import lake_or_frame, upsert_days
 from fleetlake.schemas import SUMMARY_NAMES
 from fleetlake.session import use_utc
 
@@ -40,14 +40,15 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
 
 
 def scheduled_runs(
-    spark: SparkSession, runs: DataFrame, raw: DataFrame, target_path: str
+    spark: SparkSession, runs: DataFrame, raw: DataFrame | str, target_path: str
 ) -> DataFrame:
     """Run the daily job for every request of the launch log; report each run.
 
     Writes the final summary table (only the days with source rows) and
     returns one row per request: run_id, process_date, env, status (``ok`` or
     ``failed``), affected_rows, inserted and updated.  A request whose date
-    does not resolve fails and changes nothing.
+    does not resolve fails and changes nothing.  ``raw`` is a lake root or a
+    readings frame.
     """
     use_utc(spark)
     resolved = resolve_runs(runs)
@@ -60,7 +61,7 @@ def scheduled_runs(
             F.max(F.struct("requested_at", "run_id")).getField("requested_at").alias("processed_at")
         )
         source = (
-            device_figures(raw.where(F.col("dt").isin(days)))
+            device_figures(lake_or_frame(spark, raw, days[0], days[-1]).where(F.col("dt").isin(days)))
             .join(F.broadcast(last_request), "dt")
             .select(*SUMMARY_NAMES)
         )

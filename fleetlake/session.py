@@ -71,8 +71,6 @@ def as_date(value: date | str) -> date:
         return value.date()
     if isinstance(value, date):
         return value
-    return date.fromisoformat(value) if len(value) == 10 else _bad_date(value)
-
-
-def _bad_date(value: str) -> date:
+    if len(value) == 10:
+        return date.fromisoformat(value)
     raise ValueError(f"not a YYYY-MM-DD day: {value!r}")

@@ -196,3 +196,14 @@ def test_rollup_plan_aggregates_before_the_shuffle(spark, data_dir):
     assert plan.count("HashAggregate") >= 2
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2024-05-15)" in plan or "EqualTo(dt,2024-05-15)" in plan
     assert "ReadSchema: struct<device_id:string,value:double,dt:date>" in plan
+
+
+def test_daily_run_reads_the_lake_root(spark, scratch):
+    from fleetlake.sources.lake import write_raw
+
+    lake_root, path = os.path.join(scratch, "lake"), os.path.join(scratch, "summary")
+    write_raw(_lake(spark), lake_root)
+    _target(spark, path)
+    report = run_daily(spark, lake_root, path, D2, T1).first()
+    assert (report.inserted, report.updated) == (2, 1)
+    assert _table(spark, path)[("dev-004", D2)][:4] == (2, 1.01, 1.0, 1.01)
