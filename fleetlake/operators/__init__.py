@@ -4,6 +4,7 @@ from fleetlake.operators.audit import (
     device_activity,
     ingest_status_by_day,
     late_readings_by_day,
+    resent_batches,
     summary_drift,
 )
 from fleetlake.operators.merge import (
@@ -64,6 +65,7 @@ __all__ = [
     "reject_empty_batches",
     "reject_invalid_batches",
     "rejection_details",
+    "resent_batches",
     "stamp_processed_at",
     "summary_drift",
     "to_utc",

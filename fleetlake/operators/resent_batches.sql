@@ -1,0 +1,15 @@
+-- Oracle: batches whose body was first received under another batch id, with the delay.
+WITH batches AS (
+    SELECT DISTINCT batch_id, received_at, body FROM payloads
+), ranked AS (
+    SELECT batch_id, received_at, body,
+           first_value(batch_id) OVER w AS first_batch_id,
+           first_value(received_at) OVER w AS first_received_at
+    FROM batches
+    WINDOW w AS (PARTITION BY body ORDER BY received_at, batch_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT batch_id, received_at, first_batch_id, first_received_at,
+       (epoch_us(received_at) - epoch_us(first_received_at)) / 1e6 AS delay_seconds
+FROM ranked
+WHERE batch_id <> first_batch_id

@@ -187,6 +187,10 @@ def merge_upsert(spark, tables_dir):
     return summary.read_summary(spark, path)
 
 
+def resent_batches(spark, tables_dir):
+    return ops.resent_batches(payloads(spark, tables_dir))
+
+
 def device_activity(spark, tables_dir):
     return ops.device_activity(readings(spark, tables_dir))
 
