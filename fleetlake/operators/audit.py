@@ -111,23 +111,28 @@ def device_activity(raw: DataFrame) -> DataFrame:
     )
 
 
-def resent_batches(payloads: DataFrame) -> DataFrame:
-    """Payloads whose body repeats a body first received under another batch id.
+def resent_batches(checked: DataFrame) -> DataFrame:
+    """Accepted batches whose body was first accepted under another batch id.
 
     Resent bodies land again and are counted again by the daily job; this
-    lists them with the first batch that carried the same body and the delay
-    in seconds.  Exact copies of a payload row (same batch id) are one batch.
-    The first batch of a body is the earliest arrival, then the smallest id.
+    lists them with the first batch that carried the same body, the delay in
+    seconds and the readings landed again.  ``checked`` is the output of
+    ``check_payloads``; only accepted batches count, and exact copies of a
+    payload row (same batch id) are one batch.  The first batch of a body is
+    the earliest arrival, then the smallest id.
 
     Bodies are compared through their SHA-256, so the shuffle key stays small;
     the first arrival per body is a partial aggregate, so a body repeated by a
     large share of all payloads is combined on the map side, and the join back
     has one row per body on its other side.
 
-    Columns: batch_id, received_at, first_batch_id, first_received_at, delay_seconds.
+    Columns: batch_id, received_at, first_batch_id, first_received_at,
+    delay_seconds, count.
     """
-    batches = payloads.dropDuplicates(["batch_id"]).select(
-        "batch_id", "received_at", F.sha2(F.col("body"), 256).alias("body_hash")
+    batches = (
+        checked.where(F.col("status") == "ok")
+        .dropDuplicates(["batch_id"])
+        .select("batch_id", "received_at", "count", F.sha2(F.col("body"), 256).alias("body_hash"))
     )
     first = batches.groupBy("body_hash").agg(
         F.min(F.struct("received_at", "batch_id")).alias("first")
@@ -142,4 +147,5 @@ def resent_batches(payloads: DataFrame) -> DataFrame:
         ((F.unix_micros(F.col("received_at")) - F.unix_micros(first_at)) / F.lit(1e6)).alias(
             "delay_seconds"
         ),
+        "count",
     )

@@ -188,7 +188,7 @@ def merge_upsert(spark, tables_dir):
 
 
 def resent_batches(spark, tables_dir):
-    return ops.resent_batches(payloads(spark, tables_dir))
+    return ops.resent_batches(ops.check_payloads(payloads(spark, tables_dir)))
 
 
 def device_activity(spark, tables_dir):

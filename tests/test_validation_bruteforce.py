@@ -165,3 +165,24 @@ def test_rejections_and_daily_status_match_python_rules(spark, data_dir, scale):
     want_empty = sorted(r["batch_id"] for r, status, _, _ in statuses if status == "empty")
     got_empty = sorted(r.batch_id for r in tables.reject_empty_batches(spark, tables_dir).collect())
     assert got_empty == want_empty
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_resent_batches_match_python(spark, data_dir, scale):
+    rows = pq.read_table(data_dir / scale / "payloads.parquet").to_pylist()
+    accepted = {}
+    for r in rows:
+        parsed = expected(r["body"])
+        if parsed and all(p[3] for p in parsed):
+            accepted[r["batch_id"]] = (r["received_at"], r["body"], len(parsed))
+    firsts = {}
+    for batch_id, (at, body, _) in accepted.items():
+        firsts[body] = min(firsts.get(body, (at, batch_id)), (at, batch_id))
+    want = sorted(
+        (batch_id, firsts[body][1], n)
+        for batch_id, (at, body, n) in accepted.items()
+        if firsts[body][1] != batch_id
+    )
+    got = tables.resent_batches(spark, str(data_dir / scale))
+    assert sorted((r.batch_id, r.first_batch_id, r["count"]) for r in got.collect()) == want
+    assert all(r.delay_seconds >= 0 for r in got.collect())
