@@ -30,7 +30,8 @@ from fleetlake.functions.timestamps import (
 from fleetlake.functions.values import value_accepted, value_from_parts
 from fleetlake.session import use_utc
 
-BODY_SCHEMA = "metrics ARRAY<VARIANT>"
+# A body wrapped in brackets: an array that must hold exactly one object.
+WRAPPED_SCHEMA = "ARRAY<STRUCT<metrics: ARRAY<VARIANT>>>"
 # Single quotes are not JSON; NaN and Infinity tokens are read as numbers.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -122,7 +123,11 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     (``invalid`` first, then ``empty``, else ``ok``) and ``count`` (elements
     accepted: all of them when ok, else 0).
     """
-    metrics = F.from_json(F.col("body"), BODY_SCHEMA, JSON_OPTIONS).getField("metrics")
+    # The body is parsed wrapped in brackets as an array: a usable body is
+    # exactly one object, so a second value or text after it fails the parse
+    # or gives more than one element.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), WRAPPED_SCHEMA, JSON_OPTIONS)
+    metrics = F.when(F.size(wrapped) == 1, wrapped.getItem(0).getField("metrics"))
     use_utc(payloads.sparkSession)
     # The checks run inside a one-row generator: Catalyst does not push
     # filters on the status into a generator, so the checks run once per

@@ -200,3 +200,12 @@ def test_ingest_plan_has_no_shuffle_and_no_python(golden):
     plan = ops.flatten_batches(ops.check_payloads(golden))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("body", [
+    '{"metrics":[]} trailing', '{"metrics":[]} {"metrics":[]}', '{"metrics":[]},{"metrics":[]}',
+    '"text"', "null", "[]",
+])
+def test_bodies_must_be_one_object(spark, body):
+    checked = ops.check_payloads(payload_frame(spark, [("x", _utc("2024-01-02T11:00:00Z"), body)]))
+    assert checked.select("status").first()[0] == "invalid"

@@ -88,7 +88,7 @@ def expected(body: str):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_validation_matches_python_rules(spark, data_dir, scale):
     path = data_dir / scale / "payloads.parquet"
     rows = pq.read_table(path, columns=["batch_id", "body"]).to_pylist()
@@ -140,7 +140,7 @@ def _python_statuses(rows):
     return out
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_rejections_and_daily_status_match_python_rules(spark, data_dir, scale):
     rows = pq.read_table(data_dir / scale / "payloads.parquet").to_pylist()
     statuses = _python_statuses(rows)
