@@ -181,9 +181,10 @@ def merge_insert(spark, tables_dir):
 
 def merge_upsert(spark, tables_dir):
     path = _staged_target(spark, tables_dir)
-    source = ops.daily_rollup(readings(spark, tables_dir), RUN_TIME)
-    days = sorted(r["dt"] for r in source.select("dt").distinct().collect())
-    daily.upsert_days(spark, source, path, days)
+    raw = readings(spark, tables_dir)
+    # The days the rollup covers, from a scan of two columns (one row per day).
+    days = sorted(r["dt"] for r in ops.filter_non_negative(raw).select("dt").distinct().collect())
+    daily.upsert_days(spark, ops.daily_rollup(raw, RUN_TIME), path, days)
     return summary.read_summary(spark, path)
 
 
