@@ -53,3 +53,24 @@ def test_stream_restart_equals_batch(spark, scratch):
     assert spark.read.parquet(receipts).count() == len(rows)
     both = scan_raw(spark, [batch_root, lake_root], FIRST, LAST)
     assert both.count() == 2 * streamed.count()
+
+
+def test_stream_root_is_read_through_its_log(spark, scratch):
+    from fleetlake import operators as ops
+
+    rows = _rows()
+    source = os.path.join(scratch, "source")
+    lake_root, checkpoint = os.path.join(scratch, "stream"), os.path.join(scratch, "ckpt")
+    receipts = os.path.join(scratch, "receipts")
+    spark.createDataFrame(rows, PAYLOADS).write.parquet(source)
+    stream = spark.readStream.schema(PAYLOADS).parquet(source)
+    ingest_stream(stream, lake_root, checkpoint, receipts, trigger={"availableNow": True}).await_termination()
+    before = _bag(scan_raw(spark, lake_root, FIRST, LAST))
+    # A file no committed micro-batch wrote, made up for the test.
+    stray = os.path.join(lake_root, "raw", "dt=2024-01-02", "stray.txt")
+    with open(stray, "w") as fh:
+        fh.write('{"device_id":"stray","ts":"2024-01-02T00:00:00+00:00","value":1.0}\n')
+    assert _bag(scan_raw(spark, lake_root, FIRST, LAST)) == before
+    got = sorted(tuple(r) for r in spark.read.parquet(receipts).collect())
+    want = sorted(tuple(r) for r in ops.ingest_receipts(ops.check_payloads(spark.createDataFrame(rows, PAYLOADS))).collect())
+    assert got == want
