@@ -51,9 +51,13 @@ def upsert_days(
 
     Returns ``{day: (inserted, updated)}`` for the days with source rows.
     Only those days' partitions are rewritten; others keep their files.
+    Source rows of days not listed are ignored.
     """
     checkpoint_root(spark)
     target = read_summary(spark, target_path, days)
+    # Only the listed days of the target are read, so only those days of the
+    # source may be merged: any other day would be rewritten without its rows.
+    source = source.where(F.col("dt").isin(days))
     merged = merge_actions(target, source).checkpoint(eager=True)
     counts = (
         merged.where(F.col("action") != "keep")

@@ -207,3 +207,14 @@ def test_daily_run_reads_the_lake_root(spark, scratch):
     report = run_daily(spark, lake_root, path, D2, T1).first()
     assert (report.inserted, report.updated) == (2, 1)
     assert _table(spark, path)[("dev-004", D2)][:4] == (2, 1.01, 1.0, 1.01)
+
+
+def test_upsert_ignores_source_days_not_listed(spark, scratch):
+    from fleetlake.plans.daily import upsert_days
+
+    path = os.path.join(scratch, "summary")
+    _target(spark, path)
+    before = _table(spark, path)
+    source = ops.daily_rollup(_lake(spark), T1)  # all rows are of 2024-01-02
+    assert upsert_days(spark, source, path, [D1]) == {}
+    assert _table(spark, path) == before
