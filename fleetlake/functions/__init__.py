@@ -8,6 +8,7 @@ from fleetlake.functions.timestamps import (
     epoch_to_utc,
     iso_timestamp,
     parse_iso_utc,
+    to_utc,
     ts_from_parts,
     ts_from_variant,
 )
@@ -40,6 +41,7 @@ __all__ = [
     "parse_iso_utc",
     "reading_count",
     "round_2dp",
+    "to_utc",
     "resolve_process_date",
     "ts_from_parts",
     "ts_from_variant",

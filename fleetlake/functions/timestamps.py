@@ -66,6 +66,15 @@ def epoch_to_utc(number_text: Column) -> Column:
     return F.when(epoch_in_range(x), epoch_instant(x))
 
 
+def to_utc(text: Column) -> Column:
+    """Time text in any accepted form to a UTC instant, else null.
+
+    A plain number is epoch time (seconds, or milliseconds above 2e10 in
+    magnitude); other text must be ISO (see ``parse_iso_utc``).
+    """
+    return F.when(text.rlike(DECIMAL_NUMBER), epoch_to_utc(text)).otherwise(parse_iso_utc(text))
+
+
 def is_numeric_variant(kind: Column) -> Column:
     """True when a ``schema_of_variant`` result names a number type."""
     return kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")

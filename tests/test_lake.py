@@ -146,3 +146,15 @@ def test_read_payloads_keeps_bytes_and_times(spark, scratch):
     got = {r.batch_id: (r.body, r.received_at) for r in read_payloads(spark, scratch).collect()}
     assert {k: v[0] for k, v in got.items()} == bodies
     assert got["b-3"][1] == dt.datetime(2024, 5, 1, 0, 0, 2)
+
+
+def test_to_utc_text(spark):
+    from fleetlake.functions import to_utc
+
+    texts = ["2024-01-02T07:30:00+08:00", "1704189600", "1704189600000", "2024-01-02", "nope", None, "-1.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.u for r in df.select(to_utc(F.col("t")).alias("u")).collect()]
+    assert got == [
+        dt.datetime(2024, 1, 1, 23, 30), dt.datetime(2024, 1, 2, 10), dt.datetime(2024, 1, 2, 10),
+        dt.datetime(2024, 1, 2), None, None, dt.datetime(1969, 12, 31, 23, 59, 58, 500000),
+    ]
