@@ -14,6 +14,11 @@ MEAN_SCALE = 12
 # Values at or above this do not fit the exact decimal sum; groups holding one
 # fall back to a floating-point mean (such values have no fraction anyway).
 EXACT_BELOW = 1e18
+# Below this, a double's spacing is under 0.01, so at most one two-decimal
+# number maps to it and whole cents can be recovered exactly.
+CENTS_BELOW = 1e12
+# Cents are summed as two longs: the bits above and below this position.
+CENT_BITS = 24
 
 
 def finite_or_null(x: Column) -> Column:
@@ -66,24 +71,53 @@ def is_non_negative(value: Column) -> Column:
 def mean_half_up_2dp(value: Column) -> Column:
     """Aggregate: the exact mean of ``value`` rounded half up to two places.
 
-    Each double is taken at its shortest decimal form (Spark casts doubles to
-    decimals through it) and summed exactly as an integer number of 1e-12
-    units (an exact decimal sum), so ties such as 1.005 round the same way
-    whatever order the rows are summed in.  The rounded mean is then the nearest double.  Groups with
-    a value of 1e18 or more use the floating-point mean instead.
+    Each double is taken at its shortest decimal form and summed exactly, so
+    ties such as 1.005 round the same way whatever order the rows are summed
+    in; the rounded mean is then the nearest double.
+
+    Values below 1e12 whose shortest form has at most two decimals (almost
+    all readings) are summed as whole cents in two long sums (high and low
+    bits, so no sum can overflow); other values are summed as decimals with
+    12 fraction digits (Spark casts doubles to decimals through their
+    shortest form).  The half-up rounding of the total is integer arithmetic,
+    once per group: in longs when the group was summed wholly in cents, else
+    in decimals.  Groups with a value of 1e18 or more use the floating-point
+    mean instead.
     """
+    # rint is a cheap rounding; the check below proves the candidate exact.
+    cents = F.rint(value * F.lit(100.0)).cast("bigint")
+    in_cents = (value < F.lit(CENTS_BELOW)) & ((cents / F.lit(100.0)) == value)
+    cents_high = F.sum(F.when(in_cents, F.shiftright(cents, CENT_BITS)))
+    cents_low = F.sum(F.when(in_cents, cents.bitwiseAND(F.lit((1 << CENT_BITS) - 1))))
+    other = F.sum(F.when(~in_cents, value.try_cast(f"decimal(30,{MEAN_SCALE})")))
+
     unit = F.lit(Decimal(10) ** MEAN_SCALE)
-    # Per row only a cast; the sum of decimals is exact.  Scaling the total to
-    # whole units, and the rounding, happen once per group.
-    total = F.sum(value.try_cast(f"decimal(30,{MEAN_SCALE})"))
-    units = (total * unit).cast("decimal(38,0)")
+    whole_cents = (
+        F.coalesce(cents_high, F.lit(0)).cast("decimal(20,0)") * F.lit(Decimal(1 << CENT_BITS))
+        + F.coalesce(cents_low, F.lit(0)).cast("decimal(20,0)")
+    )
+    units = (whole_cents * F.lit(Decimal(10) ** (MEAN_SCALE - 2))).cast("decimal(38,0)") + (
+        F.coalesce(other, F.lit(Decimal(0))) * unit
+    ).cast("decimal(38,0)")
     n = F.count(value).cast("decimal(20,0)")
-    # cents = floor((200 * units + n * unit) / (2 * n * unit)), in exact integers
+    # cents of the mean = floor((200 * units + n * unit) / (2 * n * unit)), in exact integers
     numer = units * F.lit(Decimal(200)) + n * unit
     denom = n * F.lit(Decimal(2) * Decimal(10) ** MEAN_SCALE)
-    cents = (numer - F.pmod(numer, denom)) / denom
-    exact = (cents / F.lit(Decimal(100))).cast("double")
-    return F.when(F.max(value) < F.lit(EXACT_BELOW), exact).otherwise(F.round(F.avg(value), 2))
+    mean_cents = (numer - F.pmod(numer, denom)) / denom
+    exact = (mean_cents / F.lit(Decimal(100))).cast("double")
+
+    # Groups summed wholly in cents (the common case) finish in long integers:
+    # a - pmod(a, b) is a multiple of b, so the division is exact in a double.
+    total = cents_high * F.lit(1 << CENT_BITS) + cents_low
+    a = total * F.lit(2) + F.count(value)
+    b = F.count(value) * F.lit(2)
+    fast = ((a - F.pmod(a, b)) / b) / F.lit(100.0)
+    all_cents = other.isNull() & (cents_high < F.lit(1 << (60 - CENT_BITS)))
+    return (
+        F.when(all_cents, fast)
+        .when(F.max(value) < F.lit(EXACT_BELOW), exact)
+        .otherwise(F.round(F.avg(value), 2))
+    )
 
 
 def round_2dp(c: Column) -> Column:
