@@ -85,7 +85,7 @@ def mean_half_up_2dp(value: Column) -> Column:
     mean instead.
     """
     # rint is a cheap rounding; the check below proves the candidate exact.
-    cents = F.rint(value * F.lit(100.0)).cast("bigint")
+    cents = F.rint(value * F.lit(100.0)).try_cast("bigint")
     in_cents = (value < F.lit(CENTS_BELOW)) & ((cents / F.lit(100.0)) == value)
     cents_high = F.sum(F.when(in_cents, F.shiftright(cents, CENT_BITS)))
     cents_low = F.sum(F.when(in_cents, cents.bitwiseAND(F.lit((1 << CENT_BITS) - 1))))

@@ -17,7 +17,8 @@ T = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 values = st.one_of(
     st.integers(min_value=-5000, max_value=50000).map(lambda c: c / 100),
     st.integers(min_value=0, max_value=10**7).map(lambda m: m / 1000),
-    st.sampled_from([0.0, 1.005, 2.345, 1e16, 814699883830.72, float("nan"), None]),
+    st.sampled_from([0.0, 1.005, 2.345, 1e16, 814699883830.72, 1234567890123.45, 3.3e17,
+                     0.1 + 0.2, 0.125, float("nan"), None]),
 )
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "B", ""]), values), min_size=1, max_size=40)
 
@@ -36,7 +37,7 @@ def python_rollup(data):
     return out
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=rows, parts=st.integers(min_value=1, max_value=7))
 def test_rollup_is_exact_and_partition_independent(spark, data, parts):
     df = spark.createDataFrame([(d, T, v, DAY) for d, v in data], READINGS).repartition(parts)
