@@ -34,9 +34,28 @@ def parse_iso_utc(text: Column) -> Column:
 
     The strict pattern gates Spark's cast, which cuts fraction digits past
     microseconds and gives null for impossible dates and times.  Text with no
-    offset is read in the session zone, which fleetlake pins to UTC.
+    offset is read in the session zone, which fleetlake pins to UTC.  Offsets
+    up to 23:59 are accepted, beyond the cast's own +/-18:00.
     """
-    return F.when(text.rlike(ISO_TIME) & ~text.startswith("0000"), text.try_cast("timestamp"))
+    accepted = text.rlike(ISO_TIME) & ~text.startswith("0000")
+    return F.when(accepted, F.coalesce(text.try_cast("timestamp"), _wide_offset(text)))
+
+
+def _wide_offset(text: Column) -> Column:
+    """ISO text whose offset lies beyond Spark's +/-18:00 but under 24 hours.
+
+    The offset is stripped, the local time cast in UTC, and the offset
+    subtracted.  Only reached when the direct cast gives null.
+    """
+    n = F.length(text)
+    hours = F.substring(text, -5, 2).try_cast("int")
+    minutes = F.substring(text, -2, 2).try_cast("int")
+    local = F.substring(text, F.lit(1), n - F.lit(6)).try_cast("timestamp")
+    shift = F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0))
+    return F.when(
+        text.rlike(r"[+-]\d{2}:\d{2}$") & (hours < 24) & (minutes < 60),
+        F.when(F.substring(text, -6, 1) == "+", local - shift).otherwise(local + shift),
+    )
 
 
 def epoch_number(text: Column) -> Column:

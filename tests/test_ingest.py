@@ -111,6 +111,9 @@ _MISSING = object()
     ("1704189600000", "2024-01-02T10:00:00"),
     (1704189600.5, "2024-01-02T10:00:00.500000"),
     (86400, "1970-01-02T00:00:00"),
+    ("2024-01-02T07:30:00+19:00", "2024-01-01T12:30:00"),
+    ("2024-01-02T07:30:00.5-23:59", "2024-01-03T07:29:00.500000"),
+    ("2024-01-02 07:30:00+18:30", "2024-01-01T13:00:00"),
 ])
 def test_accepted_times(spark, ts, want):
     row = _one_reading(spark, ts=ts)
@@ -122,6 +125,7 @@ def test_accepted_times(spark, ts, want):
 @pytest.mark.parametrize("ts", [
     "2024-02-30T00:00:00Z", "2024-01", "10:00:00", "now", "", None, _MISSING, True,
     "2024-01-02T24:00:00Z", "2024-01-02T07:30:00 Z", " 2024-01-02", "2024-01-02t07:30:00",
+    "2024-01-02T07:30:00+24:00", "2024-01-02T07:30:00+05:60", "2024-02-30T07:30:00+19:00",
     {"a": 1}, [1704189600],
 ])
 def test_rejected_times(spark, ts):

@@ -50,8 +50,11 @@ def ts_of(v):
     except ValueError:
         return None
     if zone and zone != "Z":
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if hours >= 24 or minutes >= 60:
+            return None
         sign = 1 if zone[0] == "+" else -1
-        t -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+        t -= sign * dt.timedelta(hours=hours, minutes=minutes)
     return t
 
 
