@@ -107,12 +107,19 @@ def mean_half_up_2dp(value: Column) -> Column:
     exact = (mean_cents / F.lit(Decimal(100))).cast("double")
 
     # Groups summed wholly in cents (the common case) finish in long integers:
-    # a - pmod(a, b) is a multiple of b, so the division is exact in a double.
+    # a - pmod(a, b) is a multiple of b and below 2**53, so dividing the two
+    # as doubles is exact.  The guards run in order, so the total is formed
+    # only when it cannot overflow.
     total = cents_high * F.lit(1 << CENT_BITS) + cents_low
     a = total * F.lit(2) + F.count(value)
     b = F.count(value) * F.lit(2)
     fast = ((a - F.pmod(a, b)) / b) / F.lit(100.0)
-    all_cents = other.isNull() & (cents_high < F.lit(1 << (60 - CENT_BITS)))
+    all_cents = (
+        other.isNull()
+        & (cents_high < F.lit(1 << (60 - CENT_BITS)))
+        & (total < F.lit(1 << 51))
+        & (F.count(value) < F.lit(1 << 51))
+    )
     return (
         F.when(all_cents, fast)
         .when(F.max(value) < F.lit(EXACT_BELOW), exact)

@@ -183,6 +183,8 @@ def test_rollup_groups_device_ids_exactly(spark):
     ([1e16, 1e16 + 2], 1e16),                        # a tie between doubles goes to even
     ([1.004, 1.006, 1.005], 1.01),
     ([0.0], 0.0),
+    ([999999999999.99] * 40 + [0.01, 0.04], 952380952380.94),  # cents beyond 2**51
+    ([999999999999.99] * 3 + [0.02], 750000000000.0),           # mean ...999.9975 rounds up
 ])
 def test_exact_mean_rounds_half_up(spark, values, want):
     rows = [("d", T0, v, D1) for v in values]
