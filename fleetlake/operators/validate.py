@@ -30,8 +30,10 @@ from fleetlake.functions.timestamps import (
 from fleetlake.functions.values import value_accepted, value_from_parts
 from fleetlake.session import use_utc
 
-# A body wrapped in brackets: an array that must hold exactly one object.
+# A body wrapped as the first element of an array whose second, fixed
+# element closes it: the array must hold exactly these two objects.
 WRAPPED_SCHEMA = "ARRAY<STRUCT<metrics: ARRAY<VARIANT>>>"
+SENTINEL = ',{"metrics":[]}]'
 # Single quotes are not JSON; NaN and Infinity tokens are read as numbers.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -123,11 +125,14 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     (``invalid`` first, then ``empty``, else ``ok``) and ``count`` (elements
     accepted: all of them when ok, else 0).
     """
-    # The body is parsed wrapped in brackets as an array: a usable body is
-    # exactly one object, so a second value or text after it fails the parse
-    # or gives more than one element.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), WRAPPED_SCHEMA, JSON_OPTIONS)
-    metrics = F.when(F.size(wrapped) == 1, wrapped.getItem(0).getField("metrics"))
+    # The body is parsed as the first element of an array closed by a fixed
+    # second element.  A usable body is exactly one object: a second value,
+    # or text after it, fails the parse or changes the number of elements
+    # (the parser stops at the array's end and would skip what follows).
+    wrapped = F.from_json(
+        F.concat(F.lit("["), F.col("body"), F.lit(SENTINEL)), WRAPPED_SCHEMA, JSON_OPTIONS
+    )
+    metrics = F.when(F.size(wrapped) == 2, wrapped.getItem(0).getField("metrics"))
     use_utc(payloads.sparkSession)
     # The checks run inside a one-row generator: Catalyst does not push
     # filters on the status into a generator, so the checks run once per

@@ -208,7 +208,8 @@ def test_ingest_plan_has_no_shuffle_and_no_python(golden):
 
 @pytest.mark.parametrize("body", [
     '{"metrics":[]} trailing', '{"metrics":[]} {"metrics":[]}', '{"metrics":[]},{"metrics":[]}',
-    '"text"', "null", "[]",
+    '"text"', "null", "[]", '{"metrics":[]}]', '{"metrics":[]}] {"x":1}', '{"metrics":[]},',
+    " ", '{"metrics":[]}}',
 ])
 def test_bodies_must_be_one_object(spark, body):
     checked = ops.check_payloads(payload_frame(spark, [("x", _utc("2024-01-02T11:00:00Z"), body)]))
