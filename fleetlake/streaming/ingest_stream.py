@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.json_lines import json_line
 from fleetlake.operators.validate import check_payloads, flatten_batches, ingest_receipts
+from fleetlake.session import use_utc
 
 
 @dataclass
@@ -55,9 +56,7 @@ def ingest_stream(
     body.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}``); by default micro-batches run back to back.
     """
-    spark = payload_stream.sparkSession
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(payload_stream.sparkSession)
     checked = check_payloads(payload_stream)
     lines = flatten_batches(checked).select(
         "dt", json_line(F.col("device_id"), F.col("ts"), F.col("value")).alias("value")
