@@ -54,7 +54,8 @@ def _t(x):
 def test_merge_fixture(spark, scratch):
     path = os.path.join(scratch, "summary")
     _target(spark, path)
-    day1_files = sorted(os.listdir(os.path.join(path, "dt=2024-01-01")))
+    day1 = os.path.join(path, "dt=2024-01-01")
+    day1_files = {n: open(os.path.join(day1, n), "rb").read() for n in os.listdir(day1)}
     report = run_daily(spark, _lake(spark), path, D2, T1, "PROD", "job-1").first()
     assert (report.inserted, report.updated, report.affected_rows, report.env) == (2, 1, 3, "prod")
     got = _table(spark, path)
@@ -65,7 +66,7 @@ def test_merge_fixture(spark, scratch):
         ("dev-003", D2): (4, 2.0, 1.0, 3.0, _t(T0)),
         ("dev-004", D2): (2, 1.01, 1.0, 1.01, _t(T1)),
     }
-    assert sorted(os.listdir(os.path.join(path, "dt=2024-01-01"))) == day1_files
+    assert {n: open(os.path.join(day1, n), "rb").read() for n in os.listdir(day1)} == day1_files
     again = run_daily(spark, _lake(spark), path, D2, T2).first()
     assert (again.inserted, again.updated, again.env) == (0, 3, "dev")
     rerun = _table(spark, path)
