@@ -214,3 +214,13 @@ def test_ingest_plan_has_no_shuffle_and_no_python(golden):
 def test_bodies_must_be_one_object(spark, body):
     checked = ops.check_payloads(payload_frame(spark, [("x", _utc("2024-01-02T11:00:00Z"), body)]))
     assert checked.select("status").first()[0] == "invalid"
+
+
+def test_receipt_key_is_day_second_and_hash(spark):
+    import hashlib
+
+    body = '{"metrics":[{"device_id":"a","ts":"2024-01-02","value":1}]}'
+    rows = [("bätch-1", _utc("2024-01-02T23:59:59.999999Z"), body)]
+    key = ops.ingest_receipts(ops.check_payloads(payload_frame(spark, rows)), "raw-x").first().key
+    digest = hashlib.sha256("bätch-1".encode("utf-8")).hexdigest()[:8]
+    assert key == f"raw-x/dt=2024-01-02/metrics-20240102T235959Z-{digest}.jsonl"
