@@ -7,7 +7,7 @@ import os
 
 from fleetlake.plans.ingest import ingest_batches
 from fleetlake.schemas import PAYLOADS
-from fleetlake.sources.lake import scan_raw
+from fleetlake.sources.lake import infer_raw, scan_raw
 from fleetlake.streaming import ingest_stream
 from tests.test_ingest import GOLDEN
 
@@ -71,6 +71,7 @@ def test_stream_root_is_read_through_its_log(spark, scratch):
     with open(stray, "w") as fh:
         fh.write('{"device_id":"stray","ts":"2024-01-02T00:00:00+00:00","value":1.0}\n')
     assert _bag(scan_raw(spark, lake_root, FIRST, LAST)) == before
+    assert _bag(infer_raw(spark, lake_root, FIRST, LAST)) == before
     got = sorted(tuple(r) for r in spark.read.parquet(receipts).collect())
     want = sorted(tuple(r) for r in ops.ingest_receipts(ops.check_payloads(spark.createDataFrame(rows, PAYLOADS))).collect())
     assert got == want
