@@ -44,3 +44,16 @@ def test_rollup_is_exact_and_partition_independent(spark, data, parts):
     got = {r.device_id: (r["count"], r.avg_val, r.min_val, r.max_val)
            for r in ops.daily_rollup(df, T).collect()}
     assert got == python_rollup(data)
+
+
+def test_rollup_with_one_device_holding_forty_percent(spark):
+    import random
+
+    rnd = random.Random(7)
+    data = [("hot" if i % 5 < 2 else f"d{rnd.randrange(300)}", rnd.randrange(-2000, 20000) / 100)
+            for i in range(30000)]
+    df = spark.createDataFrame([(d, T, v, DAY) for d, v in data], READINGS).repartition(16)
+    got = {r.device_id: (r["count"], r.avg_val, r.min_val, r.max_val)
+           for r in ops.daily_rollup(df, T).collect()}
+    assert got == python_rollup(data)
+    assert got["hot"][0] > 10000
