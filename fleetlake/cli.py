@@ -64,6 +64,7 @@ def parser() -> argparse.ArgumentParser:
         cmd.add_argument("--lake", required=True, help="lake root, or a Parquet readings table with --readings-table")
         cmd.add_argument("--readings-table", action="store_true", help="--lake names a Parquet readings table")
         cmd.add_argument("--target", required=True, help="summary table path")
+        cmd.add_argument("--prefix", default="raw", help="lake folder prefix")
         cmd.add_argument("--env", default=None)
         cmd.add_argument("--job-id", default=None)
         if name == "daily":
@@ -77,6 +78,7 @@ def parser() -> argparse.ArgumentParser:
     replay.add_argument("--lake", required=True)
     replay.add_argument("--readings-table", action="store_true")
     replay.add_argument("--target", required=True)
+    replay.add_argument("--prefix", default="raw")
     return p
 
 
@@ -85,20 +87,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"fleetlake-{args.command}").getOrCreate()
     use_utc(spark)
     if args.command == "ingest":
-        receipts = ingest_batches(spark, _payloads(spark, args.payloads, args.payload_files), args.lake, args.prefix, args.receipts)
+        payloads = _payloads(spark, args.payloads, args.payload_files)
+        receipts = ingest_batches(spark, payloads, args.lake, args.prefix, args.receipts)
         _print_rows(receipts.groupBy("status").count())
         return 0
     raw = spark.read.parquet(args.lake) if args.readings_table else args.lake
     if args.command == "daily":
         env = args.env if args.env is not None else os.environ.get("ENV", "dev")
         job_id = args.job_id or f"daily-{uuid.uuid4().hex[:12]}"
-        _print_rows(run_daily(spark, raw, args.target, _day(args.day), None, env, job_id))
+        _print_rows(run_daily(spark, raw, args.target, _day(args.day), None, env, job_id, args.prefix))
     elif args.command == "backfill":
         env = args.env if args.env is not None else os.environ.get("ENV", "dev")
         job_id = args.job_id or f"backfill-{uuid.uuid4().hex[:12]}"
-        _print_rows(backfill_range(spark, raw, args.target, args.first, args.last, None, env, job_id))
+        _print_rows(
+            backfill_range(spark, raw, args.target, args.first, args.last, None, env, job_id, args.prefix)
+        )
     else:
-        _print_rows(scheduled_runs(spark, spark.read.parquet(args.runs), raw, args.target))
+        _print_rows(scheduled_runs(spark, spark.read.parquet(args.runs), raw, args.target, args.prefix))
     return 0
 
 

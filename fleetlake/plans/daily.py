@@ -74,10 +74,12 @@ def upsert_days(
     return changed
 
 
-def lake_or_frame(spark: SparkSession, raw: DataFrame | str, first: date, last: date) -> DataFrame:
+def lake_or_frame(
+    spark: SparkSession, raw: DataFrame | str, first: date, last: date, prefix: str = "raw"
+) -> DataFrame:
     """Readings of the days ``first`` to ``last``: scanned from a lake root, or a given frame."""
     if isinstance(raw, str):
-        return scan_raw(spark, raw, first, last)
+        return scan_raw(spark, raw, first, last, prefix)
     return filter_days(raw, first, last)
 
 
@@ -97,6 +99,7 @@ def run_daily(
     run_time: datetime | None = None,
     env: str | None = None,
     job_id: str | None = None,
+    prefix: str = "raw",
 ) -> DataFrame:
     """Roll up one arrival day and upsert it into the summary table.
 
@@ -109,7 +112,7 @@ def run_daily(
     use_utc(spark)
     run_time = run_time or run_time_now()
     day = as_date(day) if day is not None else default_process_date(run_time)
-    source = daily_rollup(lake_or_frame(spark, raw, day, day), run_time)
+    source = daily_rollup(lake_or_frame(spark, raw, day, day, prefix), run_time)
     changed = upsert_days(spark, source, target_path, [day])
     return _report(spark, [day], changed, env, job_id)
 
@@ -123,6 +126,7 @@ def backfill_range(
     run_time: datetime | None = None,
     env: str | None = None,
     job_id: str | None = None,
+    prefix: str = "raw",
 ) -> DataFrame:
     """Reprocess the arrival days ``first`` to ``last`` in one job.
 
@@ -134,7 +138,7 @@ def backfill_range(
     first, last = require_day_bounds(first, last)
     run_time = run_time or run_time_now()
     days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    source = daily_rollup(lake_or_frame(spark, raw, first, last), run_time)
+    source = daily_rollup(lake_or_frame(spark, raw, first, last, prefix), run_time)
     changed = upsert_days(spark, source, target_path, days)
     return _report(spark, days, changed, env, job_id)
 

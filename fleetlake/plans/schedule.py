@@ -40,7 +40,11 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
 
 
 def scheduled_runs(
-    spark: SparkSession, runs: DataFrame, raw: DataFrame | str, target_path: str
+    spark: SparkSession,
+    runs: DataFrame,
+    raw: DataFrame | str,
+    target_path: str,
+    prefix: str = "raw",
 ) -> DataFrame:
     """Run the daily job for every request of the launch log; report each run.
 
@@ -61,7 +65,9 @@ def scheduled_runs(
             F.max(F.struct("requested_at", "run_id")).getField("requested_at").alias("processed_at")
         )
         source = (
-            device_figures(lake_or_frame(spark, raw, days[0], days[-1]).where(F.col("dt").isin(days)))
+            device_figures(
+                lake_or_frame(spark, raw, days[0], days[-1], prefix).where(F.col("dt").isin(days))
+            )
             .join(F.broadcast(last_request), "dt")
             .select(*SUMMARY_NAMES)
         )
