@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack as pack_ids
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +29,12 @@ from fleetlake.llm.text import slices
 # How texts are cut into pieces before merging, as the vocabulary expects.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 200_000
-REMEMBERED_PAIRS = 500_000
+# Bounds of each Python process's stores; an emptied store changes no result.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 400_000
+DECODED_ROWS = 256
+# A space beside other white space, which then may share a piece with it.
+BROKEN_SPACE = re.compile(r" \s")
 
 
 def read_ranks(path: str | None = None) -> tuple[bytes, ...]:
@@ -41,26 +48,27 @@ def read_ranks(path: str | None = None) -> tuple[bytes, ...]:
 
 
 class Encoder(dict):
-    """Token ids, packed as little-endian 32-bit integers, by piece of text.
+    """Encodes texts with one vocabulary.
 
-    Pieces are encoded when first asked for.  The store is emptied when it holds
-    ``REMEMBERED_PIECES``, which bounds its memory and changes no result.
+    As a dictionary it maps a word to the token ids of the word with a space
+    before it, packed as little-endian 32-bit integers.  Most of a text is such
+    words, and each is encoded only when first seen.
     """
 
     def __init__(self, tokens: tuple[bytes, ...]):
         super().__init__()
-        self.tokens = tokens
+        self.pieces = regex.compile(PIECES)
         self.sizes = [len(t) for t in tokens]
         texts = [t.decode("latin-1") for t in tokens]
         self.ids = {t: i for i, t in enumerate(texts)}
         self.finder = ahocorasick.Automaton()
         for i, t in enumerate(texts):
-            self.finder.add_word(t, i)
+            self.finder.add_word(t, (i, len(t) - 1))
         self.finder.make_automaton()
         self.shorter = [next((self.ids[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in self.ids), -1) for t in texts]
         self.merged: dict[tuple[int, int], int] = {}
         self.parts: list[tuple[int, int] | None] = [None] * len(texts)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         for i, t in enumerate(texts):
             for k in range(1, len(t)):
                 left, right = self.ids.get(t[:k], i), self.ids.get(t[k:], i)
@@ -71,7 +79,7 @@ class Encoder(dict):
 
     def _hold(self, left: int, right: int) -> bool:
         """Whether no merge across their border comes before those that made the two tokens."""
-        limit = len(self.tokens)
+        limit = len(self.sizes)
         while True:
             if self.merged.get((left, right), limit) < limit:
                 return False
@@ -84,47 +92,68 @@ class Encoder(dict):
                     return True
                 limit, right = right + 1, self.parts[right][0]
 
-    def can_follow(self, left: int, right: int) -> bool:
-        """Whether ``right`` can stand directly after ``left``."""
-        pair = left, right
-        known = self.neighbours.get(pair)
-        if known is None:
-            if len(self.neighbours) >= REMEMBERED_PAIRS:
-                self.neighbours.clear()
-            known = self.neighbours[pair] = self._hold(left, right)
-        return known
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The token ids of one piece."""
-        text = piece.decode("latin-1")
+    def encode_piece(self, text: str) -> list[int]:
+        """The token ids of one piece, given as bytes mapped to Latin-1."""
         if text in self.ids:
             return [self.ids[text]]
-        longest = [-1] * len(text)
-        for end, token in self.finder.iter(text):  # ends ascend, so the longest of a start comes last
-            longest[end + 1 - self.sizes[token]] = token
+        sizes, shorter, neighbours, many = self.sizes, self.shorter, self.neighbours, len(self.sizes)
+        if len(neighbours) > REMEMBERED_PAIRS:
+            neighbours.clear()
+        # Ends ascend, so the longest token of each start is the last one stored.
+        longest = {end - back: token for end, (token, back) in self.finder.iter(text)}
         out: list[int] = []
         closed: set[int] = set()  # places from which the rest can't be encoded
-        place, token = 0, longest[0]
+        place, token, last, total = 0, longest[0], -1, len(text)
         while True:
-            end = place + self.sizes[token]
-            if end not in closed and (not out or self.can_follow(out[-1], token)):
+            end = place + sizes[token]
+            fits = end not in closed
+            if fits and last >= 0:
+                pair = last * many + token
+                fits = neighbours.get(pair)
+                if fits is None:
+                    fits = neighbours[pair] = self._hold(last, token)
+            if fits:
                 out.append(token)
-                if end == len(text):
+                if end == total:
                     return out
-                place, token = end, longest[end]
-            elif self.shorter[token] >= 0:
-                token = self.shorter[token]
+                place, last, token = end, token, longest[end]
+            elif shorter[token] >= 0:
+                token = shorter[token]
             else:
                 closed.add(place)
                 token = out.pop()
-                place -= self.sizes[token]
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
+                last = out[-1] if out else -1
+                place -= sizes[token]
+
+    def pack(self, text: str) -> bytes:
+        """The packed token ids of a text, piece by piece."""
+        ids: list[int] = []
+        for piece in self.pieces.findall(text):
+            ids += self.encode_piece(piece if piece.isascii() else piece.encode().decode("latin-1"))
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[piece] = np.array(self.encode(piece.encode()), "<u4").tobytes()
+        head = next(self.pieces.finditer(f" {word}"))[0]
+        if 1 < len(head) <= len(word):  # punctuation follows: the bare word is worth keeping too
+            ids = self[head[1:]] + self.pack(f" {word}"[len(head) :])
+        else:
+            ids = self.pack(f" {word}")
+        self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """The packed token ids of a whole text.
+
+        Where each space has other characters around it, no piece reaches over the
+        start of a space, so the text can be taken word by word.
+        """
+        if BROKEN_SPACE.search(text):
+            return self.pack(text)
+        first, *rest = text.split(" ")
+        return self.pack(first) + b"".join(map(self.__getitem__, rest))
+
 
 @cache
 def encoder(path: str | None) -> Encoder:
@@ -133,8 +162,24 @@ def encoder(path: str | None) -> Encoder:
 
 
 @cache
-def _vocabulary(path: str | None) -> tuple[bytes, ...]:
-    return read_ranks(path)
+def _token_bytes(path: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes in one array, where each token begins there, and its length."""
+    tokens = read_ranks(path)
+    sizes = np.array([len(t) for t in tokens], np.int64)
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def decode_ids(column: pa.Array, path: str | None = None) -> pa.Array:
+    """The bytes that each row of packed token ids stands for."""
+    joined, begins, sizes = _token_bytes(path)
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    _, places, data = column.buffers()
+    edges = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1] // 4
+    ids = np.frombuffer(data, "<u4")[edges[0] : edges[-1]] if data else np.empty(0, "<u4")
+    ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+    source = np.arange(ends[-1]) + np.repeat(begins[ids] - ends[:-1], sizes[ids])
+    rows = [None, pa.py_buffer(ends[edges - edges[0]].astype(np.int64)), pa.py_buffer(joined[source])]
+    return pa.Array.from_buffers(pa.large_binary(), len(column), rows).cast(pa.binary())
 
 
 def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
@@ -145,17 +190,13 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", p
     rank file that every executor can open.
     """
     rows = docs.select(F.col(key), F.col(text).alias("text"))
-    split = regex.compile(PIECES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(path)
         for batch in batches:
             for part in slices(batch.column(1)):
                 data, edges = part.data.tobytes(), part.offsets.tolist()
-                ids = [
-                    b"".join(map(known.__getitem__, split.findall(data[a:b].decode())))
-                    for a, b in zip(edges, edges[1:])
-                ]
+                ids = [known.encode(data[a:b].decode()) for a, b in zip(edges, edges[1:])]
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 keys = batch.column(0).slice(part.first, len(part))
                 yield pa.record_batch([keys, counts, pa.array(ids, pa.binary())], [key, "n_tokens", "ids"])
@@ -170,16 +211,10 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     rows = encoded.select(*others, "ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(path)
         for batch in batches:
-            size = 256
-            for first in range(0, batch.num_rows, size):
-                part = batch.slice(first, size)
-                texts = [
-                    b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                    for ids in part.column(len(others)).to_pylist()
-                ]
-                yield pa.record_batch([*part.columns[:-1], pa.array(texts, pa.binary())], [*others, "bytes"])
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                yield pa.record_batch([*part.columns[:-1], decode_ids(part.columns[-1], path)], [*others, "bytes"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
     return rows.mapInArrow(decode, ", ".join([*fields, "bytes binary"]))

@@ -9,15 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, mixing, shards, urls
+from fleetlake.llm import bpe, embeddings, html, likelihood, mixing, neardup, personal, quality, shards, urls
 
 SHARDS = 40
+# Documents are near duplicates when their shingle sets share this part of their union.
+NEAR_PERCENT = 85
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-likelihood under a network trained on all of them."""
+    return likelihood.score_documents(table(spark, tables_dir, "documents"))
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html.extract_text(table(spark, tables_dir, "pages"))
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt to 40 shards by jump consistent hashing of their id."""
     return shards.shard_documents(table(spark, tables_dir, "documents"), SHARDS)
@@ -28,6 +40,26 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge_urls(table(spark, tables_dir, "pages"))
 
 
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts per kind and all spans."""
+    return personal.summarize(personal.find_personal_data(table(spark, tables_dir, "documents")))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates and whether it is the one to keep."""
+    return neardup.group_near_duplicates(table(spark, tables_dir, "documents"), NEAR_PERCENT)
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document kept or rejected by the quality rules, with the counts they rest on."""
+    return quality.judge_quality(table(spark, tables_dir, "documents"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding vector's number of near duplicates and its group."""
+    return embeddings.link_embeddings(table(spark, tables_dir, "embeddings"))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     mixed = mixing.mix_documents(table(spark, tables_dir, "documents"))
