@@ -3,8 +3,8 @@
 Documents with equal sets of word shingles form one class.  A similarity sketch of
 each class, cut into bands, proposes pairs: classes that agree on a whole band share a
 bucket.  In each bucket everyone is compared with one leader, on the full sets.
-That joins most copies; where a bucket still holds several groups, the pairs
-between the groups are compared as well, so no proposed link is lost.
+That joins most copies.  Where a bucket still holds several groups, their members are
+joined on their rarest shingles, which finds every similar pair between the groups.
 """
 
 from __future__ import annotations
@@ -133,6 +133,32 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _pairs_between(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of classes in different groups that can be similar enough.
+
+    With every set ordered from its rarest shingle to its most common one, two similar sets
+    must meet early in both: after their first common shingle, at most the rest of
+    the shorter remainder can be common too.
+    """
+    rows = sets.withColumnRenamed("id", "class").join(rest, "class")
+    rows = rows.select("class", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("count")).filter("count > 1")
+    # Shingles of one set alone come first and meet nothing; only their number matters.
+    ordered = rows.join(common, "shingle").groupBy("class", "group", "n").agg(
+        F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("found")
+    )
+    early = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("found"))
+    ordered = ordered.filter(early > 0).select(
+        "class", "group", "n", F.size("found").alias("kept"), F.posexplode(F.slice("found", F.lit(1), early.cast("int"))).alias("place", "found")
+    )
+    ordered = ordered.select("class", "group", "n", F.col("found.shingle").alias("shingle"), (F.col("kept") - F.col("place")).alias("left"))
+    x, y = ordered.alias("x"), ordered.alias("y")
+    needed = percent * (F.col("x.n") + F.col("y.n"))
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
+    meet &= (100 + percent) * F.least("x.left", "y.left") >= needed
+    return x.join(y, meet).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -151,27 +177,26 @@ def group_near_duplicates(
     classes = classes.checkpoint()
 
     seats = classes.select("class", "n", F.explode("bands").alias("bucket"))
-    first = F.min_by(F.struct("class", "n"), F.struct(F.xxhash64("class"), "class")).alias("leader")
-    leaders = seats.groupBy("bucket").agg(F.count("*").alias("members"), first).filter("members > 1")
-    crowd = seats.join(leaders.select("bucket", "leader"), "bucket").checkpoint()
+    shared = seats.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    crowd = seats.join(shared, "bucket").checkpoint()
     involved = crowd.select(F.col("class").alias(key)).distinct()
     # A repeated key would repeat its set; one row of it is enough.
     sets = _full_sets(docs.select(key, text).join(involved, key, "left_semi"), key, text).dropDuplicates(["id"]).checkpoint()
 
-    led = crowd.filter(_could_link(F.col("n"), F.col("leader.n"), percent) & (F.col("class") != F.col("leader.class")))
-    tried = led.select(F.col("leader.class").alias("a"), F.col("class").alias("b")).distinct()
-    links = _confirm(tried, sets, percent).checkpoint()
+    # The leader is who meets the most others in all its buckets: the least edited of a family of copies.
+    fame = crowd.groupBy("class").agg(F.sum("members").alias("fame"))
+    first = F.max_by(F.struct("class", "n"), F.struct("fame", "class")).alias("leader")
+    leaders = crowd.join(fame, "class").groupBy("bucket").agg(first)
+    led = crowd.join(leaders, "bucket").filter("class != leader.class")
+    led = led.filter(_could_link(F.col("n"), F.col("leader.n"), percent))
+    links = _confirm(led.select(F.col("leader.class").alias("a"), F.col("class").alias("b")).distinct(), sets, percent).checkpoint()
     groups = connected_components(links)
 
     grouped = crowd.join(groups.withColumnRenamed("node", "class"), "class", "left")
-    grouped = grouped.select("bucket", "class", "n", F.coalesce("component", "class").alias("group"))
+    grouped = grouped.select("bucket", "class", F.coalesce("component", "class").alias("group"))
     split = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    rest = grouped.join(split.select("bucket"), "bucket").checkpoint()
-    x, y = rest.alias("x"), rest.alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") < F.col("y.group"))
-    between = x.join(y, apart & _could_link(F.col("x.n"), F.col("y.n"), percent))
-    between = between.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    groups = connected_components(links.union(_confirm(between, sets, percent)))
+    rest = grouped.join(split.select("bucket"), "bucket").select("class", "group").distinct().checkpoint()
+    groups = connected_components(links.union(_confirm(_pairs_between(rest, sets, percent), sets, percent)))
 
     named = classes.select(*same, "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     named = named.select(*same, F.coalesce("component", "class").alias("component"))
