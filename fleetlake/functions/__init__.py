@@ -9,8 +9,6 @@ from fleetlake.functions.timestamps import (
     iso_timestamp,
     parse_iso_utc,
     to_utc,
-    ts_from_parts,
-    ts_from_variant,
 )
 from fleetlake.functions.values import (
     finite_or_null,
@@ -19,10 +17,8 @@ from fleetlake.functions.values import (
     mean_half_up_2dp,
     min_value,
     reading_count,
-    round_2dp,
     value_accepted,
     value_from_parts,
-    value_from_variant,
 )
 
 __all__ = [
@@ -40,12 +36,8 @@ __all__ = [
     "parse_iso_day",
     "parse_iso_utc",
     "reading_count",
-    "round_2dp",
     "to_utc",
     "resolve_process_date",
-    "ts_from_parts",
-    "ts_from_variant",
     "value_accepted",
     "value_from_parts",
-    "value_from_variant",
 ]

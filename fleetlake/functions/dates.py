@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly four, two and two digits joined by hyphens.
-ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_iso_day(text: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # ISO date-time: a day, then optionally "T" or one space, a time, a fraction of
 # any length and a "Z" or "+HH:MM" / "-HH:MM" offset.  No offset means UTC.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent, no spaces.
-DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 # Epoch numbers whose magnitude exceeds this are milliseconds, else seconds.
 MILLIS_ABOVE = 2e10
@@ -53,14 +53,18 @@ def _wide_offset(text: Column) -> Column:
     local = F.substring(text, F.lit(1), n - F.lit(6)).try_cast("timestamp")
     shift = F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0))
     return F.when(
-        text.rlike(r"[+-]\d{2}:\d{2}$") & (hours < 24) & (minutes < 60),
+        text.rlike(r"[+-]\d{2}:\d{2}\z") & (hours < 24) & (minutes < 60),
         F.when(F.substring(text, -6, 1) == "+", local - shift).otherwise(local + shift),
     )
 
 
 def epoch_number(text: Column) -> Column:
-    """Epoch text as an exact decimal (null when it is not a decimal number)."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,12)"))
+    """Epoch text as an exact decimal, cut after 12 fraction digits (null when it is no number).
+
+    Plain digits are cut as text, because the decimal cast would round them.
+    """
+    cut = F.regexp_replace(text, r"^([+-]?\d*\.\d{12})\d+\z", "$1")
+    return F.when(text.rlike(DECIMAL_NUMBER), cut.try_cast("decimal(38,12)"))
 
 
 def epoch_in_range(x: Column) -> Column:
@@ -99,23 +103,6 @@ def is_numeric_variant(kind: Column) -> Column:
     return kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
 
 
-def ts_from_parts(kind: Column, text: Column) -> Column:
-    """A ``ts`` field, given its variant type name and text, as a UTC instant.
-
-    Strings are ISO text or a plain number; JSON numbers are epoch times.
-    Booleans, null, objects, arrays and other text give null.
-    """
-    is_text = kind == "STRING"
-    return F.when(
-        is_numeric_variant(kind) | (is_text & text.rlike(DECIMAL_NUMBER)), epoch_to_utc(text)
-    ).when(is_text, parse_iso_utc(text))
-
-
-def ts_from_variant(v: Column) -> Column:
-    """A reading's ``ts`` field (a variant) as a UTC instant, or null."""
-    return ts_from_parts(F.schema_of_variant(v), F.try_variant_get(v, "$", "string"))
-
-
 def iso_timestamp(ts: Column) -> Column:
     """ISO text in UTC as the raw lake stores it.
 

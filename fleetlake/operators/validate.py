@@ -24,6 +24,7 @@ from fleetlake.functions.timestamps import (
     batch_key,
     epoch_in_range,
     epoch_instant,
+    epoch_number,
     is_numeric_variant,
     parse_iso_utc,
 )
@@ -37,6 +38,11 @@ SENTINEL = ',{"metrics":[]}]'
 # Single quotes are not JSON; NaN and Infinity tokens are read as numbers.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# Number tokens that the parser takes besides NaN, Infinity and -Infinity, and
+# what may stand before them outside of strings, which are cut out first.
+STRINGS = r'"(?:[^"\\]|\\.)*+"'
+EXTRA_TOKENS = r"[+]Infinity|[+-]INF\b"
+
 OK, EMPTY, INVALID = "ok", "empty", "invalid"
 
 
@@ -80,7 +86,7 @@ def _field_values(k: Column) -> Column:
         k["is_object"].alias("is_object"),
         dev_ok.alias("device_ok"),
         F.when(dev_ok, k["dev_text"]).alias("device_id"),
-        F.when(epoch, ts_text.try_cast("decimal(38,12)")).alias("epoch"),
+        F.when(epoch, epoch_number(ts_text)).alias("epoch"),
         F.when(~epoch & (ts_kind == "STRING"), parse_iso_utc(ts_text)).alias("iso"),
         value_from_parts(k["value_kind"], k["value_text"], k["value_number"]).alias("value"),
         value_accepted(k["value_kind"], k["value_text"]).alias("value_ok"),
@@ -132,7 +138,10 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     wrapped = F.from_json(
         F.concat(F.lit("["), F.col("body"), F.lit(SENTINEL)), WRAPPED_SCHEMA, JSON_OPTIONS
     )
-    metrics = F.when(F.size(wrapped) == 2, wrapped.getItem(0).getField("metrics"))
+    body = F.col("body")
+    suspect = body.contains("+Infinity") | body.contains("INF")
+    extra = F.when(suspect, F.regexp_replace(body, STRINGS, "").rlike(EXTRA_TOKENS)).otherwise(F.lit(False))
+    metrics = F.when((F.size(wrapped) == 2) & ~extra, wrapped.getItem(0).getField("metrics"))
     use_utc(payloads.sparkSession)
     # The checks run inside a one-row generator: Catalyst does not push
     # filters on the status into a generator, so the checks run once per

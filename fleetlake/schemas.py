@@ -25,9 +25,6 @@ SUMMARY_COLUMNS = [
 SUMMARY = ", ".join(f"{name} {kind.upper()}" for name, kind, _ in SUMMARY_COLUMNS)
 SUMMARY_NAMES = [name for name, _, _ in SUMMARY_COLUMNS]
 
-# Per-payload acknowledgements.
-RECEIPTS = "batch_id STRING, status STRING, key STRING, count BIGINT"
-
 # One row per processed day of the daily job.
 REPORT = (
     "process_date DATE, env STRING, job_id STRING, affected_rows BIGINT, "

@@ -8,6 +8,7 @@ time zone to UTC before they build any plan.  Jobs that need scratch space
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from datetime import date, datetime, timezone
@@ -71,6 +72,6 @@ def as_date(value: date | str) -> date:
         return value.date()
     if isinstance(value, date):
         return value
-    if len(value) == 10:
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         return date.fromisoformat(value)
     raise ValueError(f"not a YYYY-MM-DD day: {value!r}")

@@ -10,6 +10,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from fleetlake.session import as_date
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,10 +42,10 @@ def day_folders(
         if not (status.isDirectory() and name.startswith("dt=")):
             continue
         try:
-            day = date.fromisoformat(name[3:])
+            day = as_date(name[3:])
         except ValueError:
             continue
-        if len(name) == 13 and (first is None or day >= first) and (last is None or day <= last):
+        if (first is None or day >= first) and (last is None or day <= last):
             found.append((day, f"{base.rstrip('/')}/{name}"))
     return sorted(found)
 

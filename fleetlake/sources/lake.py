@@ -13,17 +13,21 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.json_lines import json_line
 from fleetlake.functions.timestamps import parse_iso_utc
 from fleetlake.functions.values import finite_or_null
 from fleetlake.schemas import READINGS
-from fleetlake.session import as_date
+from fleetlake.session import as_date, use_utc
 from fleetlake.sources.files import day_folders, exists
 
 # What a raw line holds: ts stays text until it is parsed as an ISO instant.
-LINE_SCHEMA = "device_id STRING, ts STRING, value DOUBLE, dt DATE"
-JSON_OPTIONS = {"mode": "FAILFAST", "allowNonNumericNumbers": "true"}
+LINE_SCHEMA = "device_id STRING, ts STRING, value STRING"
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Parsed as the first element of an array that a fixed second one closes, a
+# line holds exactly one object: more values or text after it change the array.
+CLOSING = ',{"closes":true}]'
 
 
 def write_raw(
@@ -33,13 +37,16 @@ def write_raw(
 
     One compact object per line with keys device_id, ts, value; ``dt`` is
     only in the folder name.  Appending adds new files beside the old ones.
-    No shuffle: each task writes the days it holds.
+    Lines are rebalanced by day first: small days come together in one file,
+    and large ones are split, so the number of files follows the data.
     """
+    use_utc(readings.sparkSession)
     lines = readings.select(
         "dt", json_line(F.col("device_id"), F.col("ts"), F.col("value")).alias("value")
     )
     (
-        lines.write.mode("append")
+        lines.hint("rebalance", F.col("dt"))
+        .write.mode("append")
         .option("maxRecordsPerFile", max_lines_per_file)
         .partitionBy("dt")
         .text(f"{root.rstrip('/')}/{prefix}")
@@ -62,40 +69,59 @@ def require_partition_filter(raw: DataFrame, first, last) -> DataFrame:
     return raw.where(F.col("dt").between(F.lit(first), F.lit(last)))
 
 
-def _normalise(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("device_id").cast("string").alias("device_id"),
-        parse_iso_utc(F.col("ts").cast("string")).alias("ts"),
-        finite_or_null(F.col("value").try_cast("double")).alias("value"),
+def _parse(lines: DataFrame, schema: str) -> DataFrame:
+    """Lines (``value``, ``dt``) as readings; one that is not a JSON object fails the job.
+
+    The check is part of the row filter, so that even a count can't skip it.
+    """
+    whole = F.concat(F.lit("["), F.col("value"), F.lit(CLOSING))
+    parsed = F.from_json(whole, f"ARRAY<STRUCT<{schema}, closes: BOOLEAN>>", JSON_OPTIONS)
+    parsed = lines.select("dt", "value", parsed.alias("r"))
+    is_object = (
+        F.col("value").rlike(r"^\s*\{") & (F.size("r") == 2) & F.get("r", F.lit(1))["closes"]
+    )
+    message = F.concat(F.lit("not a JSON object in the raw lake: "), F.substring("value", 1, 200))
+    checked = parsed.where(
+        F.when(is_object, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    )
+    reading = F.get("r", F.lit(0))
+    return checked.select(
+        reading["device_id"].cast("string").alias("device_id"),
+        parse_iso_utc(reading["ts"].cast("string")).alias("ts"),
+        finite_or_null(reading["value"].try_cast("double")).alias("value"),
         F.col("dt").cast("date").alias("dt"),
     )
 
 
+def _detected(found: StructType) -> str:
+    """The line schema with the field types found in the data; a field no line has is text."""
+    kinds = {f.name: f.dataType.simpleString() for f in found.fields}
+    return ", ".join(f"{name}: {kinds.get(name, 'string')}" for name in ("device_id", "ts", "value"))
+
+
 def _empty(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], READINGS)
 
 
 def _read_root(spark, base, first, last, infer: bool) -> DataFrame | None:
-    reader = spark.read.options(**JSON_OPTIONS)
-    if not infer:
-        reader = reader.schema(LINE_SCHEMA)
-    if exists(spark, f"{base}/_spark_metadata"):
-        # A streaming root: read through its commit log, prune by dt.
-        df = reader.json(base)
-    else:
-        folders = [path for _, path in day_folders(spark, base, first, last)]
-        if not folders:
-            return None
+    # A streaming root is read through its commit log and pruned by dt.
+    streamed = exists(spark, f"{base}/_spark_metadata")
+    folders = base if streamed else [path for _, path in day_folders(spark, base, first, last)]
+    if not folders:
+        return None
+    reader = spark.read if streamed else spark.read.option("basePath", base)
+    schema = LINE_SCHEMA
+    if infer:
         try:
-            df = reader.option("basePath", base).json(folders)
+            schema = _detected(reader.options(**JSON_OPTIONS).json(folders).schema)
         except AnalysisException as err:
-            if infer and "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-    for name in ("device_id", "ts", "value"):
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast("string"))
-    return _normalise(df).where(F.col("dt").between(F.lit(first), F.lit(last)))
+    lines = reader.text(folders)
+    if "dt" not in lines.columns:  # the day folders hold no files
+        return None
+    return _parse(lines.where(F.col("dt").between(F.lit(first), F.lit(last))), schema)
 
 
 def _scan(spark, roots, first, last, prefix, infer) -> DataFrame:
@@ -127,8 +153,8 @@ def scan_raw(
     ``roots`` is one lake root or several (a batch root and a stream root);
     their rows are unioned.  Only ``<root>/<prefix>/dt=`` folders in range are
     opened.  ``ts`` is parsed as a UTC instant; NaN, Infinity and null values
-    give null; missing fields give null.  A line that is not a JSON object
-    fails the scan.
+    give null, as do other texts than numbers and missing fields.  A line that
+    is not a JSON object fails the scan.
     """
     return _scan(spark, roots, first, last, prefix, infer=False)
 
