@@ -137,6 +137,9 @@ LABELLED = (
     ((1, 1.0, 0, 0.0, 1, 1.0, -1), 0), ((1, 1.0, 1, 1.0, 9, 0.0, -1), 0), ((8, 0.0, 1, 1.0, 9, 0.0, -1), 0),
     ((40, 0.0, 1, 1.0, 9, 0.0, -1), 0), ((120, 0.0, 60, 0.0, 3, 0.0, -1), 0), ((14, 0.1, 60, 0.0, 0, 0.0, -1), 0),
     ((25, 0.0, 30, 0.0, 22, 0.0, -1), 0), ((2, 0.0, 25, 0.0, 2, 0.5, -1), 0), ((70, 0.0, 2, 0.0, 80, 0.0, -1), 0),
+    ((20, 0.0, 3, 1.0, 0, 0.0, -1), 0), ((35, 0.0, 2, 1.0, 50, 0.0, -1), 0), ((90, 0.05, 12, 0.9, 8, 0.0, -1), 0),
+    ((6, 0.0, 2, 0.6, 2, 1.0, -1), 0), ((50, 0.0, 0, 0.0, 0, 0.0, -1), 0), ((28, 0.1, 45, 0.0, 33, 0.0, -1), 0),
+    ((10, 0.5, 80, 0.0, 60, 0.1, -1), 0), ((1, 0.0, 90, 0.0, 1, 0.0, -1), 0), ((150, 0.0, 4, 0.0, 2, 1.0, -1), 0),
     # Pages without such elements: words and links decide.
     ((40, 0.0, 6, 0.0, 55, 0.0, 0), 1), ((55, 0.02, 40, 0.0, 30, 0.0, 0), 1), ((30, 0.1, 55, 0.02, 3, 1.0, 0), 1),
     ((8, 0.0, 2, 1.0, 40, 0.0, 0), 1), ((5, 0.0, 50, 0.0, 45, 0.0, 0), 1), ((12, 0.0, 38, 0.0, 41, 0.1, 0), 1),
