@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.timestamps import arrival_date
 from fleetlake.functions.values import is_non_negative
 from fleetlake.operators.rollup import device_figures
+from fleetlake.session import checkpoint_root
 
 
 def ingest_status_by_day(checked: DataFrame) -> DataFrame:
@@ -129,10 +130,13 @@ def resent_batches(checked: DataFrame) -> DataFrame:
     Columns: batch_id, received_at, first_batch_id, first_received_at,
     delay_seconds, count.
     """
+    # Stored once, so that the bodies are parsed once for both sides of the join.
+    checkpoint_root(checked.sparkSession)
     batches = (
         checked.where(F.col("status") == "ok")
         .select("batch_id", "received_at", "count", F.sha2(F.col("body"), 256).alias("body_hash"))
         .dropDuplicates(["batch_id"])
+        .checkpoint()
     )
     first = batches.groupBy("body_hash").agg(
         F.min(F.struct("received_at", "batch_id")).alias("first")

@@ -5,8 +5,8 @@ per device, merges the result with only that day's partition of the target,
 and rewrites only the days that have source rows.  Reruns are safe: a rerun
 replaces the same figures and changes only ``processed_at``.
 
-The merged days are checkpointed to the shared checkpoint folder before the
-write.  That fixes the report (counted against the target as it was before
+The merged days are stored under the shared checkpoint folder before the
+write, and removed after it.  That fixes the report (counted against the target as it was before
 the run), cuts the lineage back to the raw scan, and lets the summary write
 read the merge result instead of recomputing it.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from fleetlake.operators.merge import INSERT, UPDATE, merge_actions
 from fleetlake.operators.rollup import daily_rollup, filter_day, filter_days
 from fleetlake.schemas import REPORT, SUMMARY_NAMES
-from fleetlake.session import as_date, checkpoint_root, use_utc
+from fleetlake.session import as_date, use_utc, work_dir
+from fleetlake.sources.files import delete_folder
 from fleetlake.sources.lake import require_day_bounds, scan_raw
 from fleetlake.sources.summary import read_summary, write_daily
 
@@ -53,12 +54,21 @@ def upsert_days(
     Only those days' partitions are rewritten; others keep their files.
     Source rows of days not listed are ignored.
     """
-    checkpoint_root(spark)
     target = read_summary(spark, target_path, days)
     # Only the listed days of the target are read, so only those days of the
     # source may be merged: any other day would be rewritten without its rows.
     source = source.where(F.col("dt").isin(days))
-    merged = merge_actions(target, source).checkpoint(eager=True)
+    # The merged days are stored aside first, because the write replaces files they come from.
+    aside = work_dir(spark, "merged")
+    merge_actions(target, source).write.parquet(aside)
+    try:
+        return _write_merged(spark.read.parquet(aside), target_path)
+    finally:
+        delete_folder(spark, aside)
+
+
+def _write_merged(merged: DataFrame, target_path: str) -> dict[date, tuple[int, int]]:
+    """Write the days with inserted or updated rows; returns both counts for each."""
     counts = (
         merged.where(F.col("action") != "keep")
         .groupBy("dt")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.operators.rollup import daily_rollup
 from fleetlake.plans.daily import run_time_now, upsert_days
 from fleetlake.plans.ingest import ingest_batches
 from fleetlake.session import use_utc
-from fleetlake.sources.files import day_folders
 from fleetlake.sources.lake import scan_raw
 from fleetlake.sources.summary import read_summary
 
@@ -25,13 +25,14 @@ def payloads_to_summary(
 ) -> DataFrame:
     """Ingest all payloads, then run the daily job for every arrival day landed.
 
-    Returns the summary table read back.  Days come from the lake's day
-    folders, so only days that received accepted readings are processed.
+    Returns the summary table read back.  Days come from the receipts, so only
+    those on which accepted readings have just landed are processed.
     """
     use_utc(spark)
     run_time = run_time or run_time_now()
-    ingest_batches(spark, payloads, lake_root, prefix)
-    days = [d for d, _ in day_folders(spark, f"{lake_root.rstrip('/')}/{prefix}")]
+    receipts = ingest_batches(spark, payloads, lake_root, prefix)
+    landed = F.regexp_extract("key", "dt=([0-9-]{10})/", 1).cast("date").alias("dt")
+    days = sorted(r["dt"] for r in receipts.where("status = 'ok'").select(landed).distinct().collect())
     if days:
         raw = scan_raw(spark, lake_root, days[0], days[-1], prefix)
         upsert_days(spark, daily_rollup(raw, run_time), target_path, days)

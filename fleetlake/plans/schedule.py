@@ -68,7 +68,7 @@ def scheduled_runs(
             device_figures(
                 lake_or_frame(spark, raw, days[0], days[-1], prefix).where(F.col("dt").isin(days))
             )
-            .join(F.broadcast(last_request), "dt")
+            .join(last_request, "dt")
             .select(*SUMMARY_NAMES)
         )
         changed = upsert_days(spark, source, target_path, days)
@@ -81,7 +81,7 @@ def scheduled_runs(
     first = F.row_number().over(order) == 1
     ins = F.coalesce(F.col("first_inserted"), F.lit(0))
     upd = F.coalesce(F.col("first_updated"), F.lit(0))
-    report = resolved.join(F.broadcast(per_day), "process_date", "left").select(
+    report = resolved.join(per_day, "process_date", "left").select(
         "run_id",
         "process_date",
         "env",

@@ -21,7 +21,7 @@ from fleetlake import functions as fn
 from fleetlake import operators as ops
 from fleetlake.plans import daily, end_to_end, ingest, schedule
 from fleetlake import schemas
-from fleetlake.session import use_utc, work_dir
+from fleetlake.session import checkpoint_root, use_utc, work_dir
 from fleetlake.sources import lake, summary
 
 # Run time stamped on rolled-up rows: just after the tables' last day.
@@ -207,10 +207,10 @@ def merge_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary after upserting the rollup of every day (only those days rewritten)."""
     path = _staged_target(spark, tables_dir)
-    raw = readings(spark, tables_dir)
-    # The days the rollup covers, from a scan of two columns (one row per day).
-    days = sorted(r["dt"] for r in ops.filter_non_negative(raw).select("dt").distinct().collect())
-    daily.upsert_days(spark, ops.daily_rollup(raw, RUN_TIME), path, days)
+    checkpoint_root(spark)
+    source = ops.daily_rollup(readings(spark, tables_dir), RUN_TIME).checkpoint()
+    days = sorted(r["dt"] for r in source.select("dt").distinct().collect())
+    daily.upsert_days(spark, source, path, days)
     return summary.read_summary(spark, path)
 
 

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def day_folders(
     spark: SparkSession, base: str, first: date | None = None, last: date | None = None
 ) -> list[tuple[date, str]]:
