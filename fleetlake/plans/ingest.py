@@ -22,7 +22,7 @@ def ingest_batches(
     A payload lands only when its body is usable, non-empty and every reading
     passes; otherwise nothing of it is written.  Readings land under the UTC
     day their batch arrived, so late and future readings are never dropped.
-    Nothing is deduplicated.  The whole ingest is map-only: no shuffle.
+    Nothing is deduplicated.  The only shuffle gathers the lines of a day into files.
 
     Receipts (one per payload row) are written to ``receipts_path`` (a new
     folder under the checkpoint root by default) after the lake write
