@@ -1,11 +1,13 @@
 """Score documents by masked pseudo-likelihood.
 
 A small network predicts every word from the two words on either side of it, and a
-document's score is the sum of the log-probabilities.  The network knows the most
-frequent words of the corpus; all other words fall into classes by length and
-outer characters, and within a class each of its words is equally likely.  Word counts
-come from all documents.  The network is trained where the documents lie: every task
-trains a copy on its share, and the copies are averaged.
+document's score is the sum of the log-probabilities.  The network predicts classes of
+words: the most frequent words have one each, and the others share classes by
+frequency, length and outer characters.  Within its class a word is as likely as its
+share of the class's occurrences.  The number of classes grows with the vocabulary, and
+the count of every word is looked up in partitions, so no task holds the vocabulary.
+The network is trained where the documents lie: every task trains a copy on its share,
+and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -19,22 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.text import Slice, Words, fingerprints, slices, words
-from fleetlake.session import checkpoint_root
+from fleetlake.session import work_dir
 
-# The network's classes: frequent words, then the shapes of all others, then the place outside a text.
-FREQUENT = 191
+# Words with a class of their own, as a multiple of the root of the number of different words.
+OWN_CLASSES = 4
 SHAPES = 64
-OUTSIDE = FREQUENT + SHAPES
-CLASSES = OUTSIDE + 1
 REACH = (-2, -1, 1, 2)
 HIDDEN = 24
 # Of all words, one in so many is predicted in training; a step takes so many.
 STRIDE = 8
 STEP_WORDS = 1024
 RATE = 0.1
-# Rows of word counts that a task gathers before it passes them on.
-GATHERED = 1 << 20
 SCORED_WORDS = 8192
+# Bytes of text whose words are looked up together: a word that recurs there is looked up once.
+LOOKED_UP_BYTES = 1 << 22
 
 
 def _byte_kinds() -> np.ndarray:
@@ -56,47 +56,60 @@ def shapes(part: Slice, found: Words) -> np.ndarray:
     return steps * 16 + BYTE_KINDS[part.data[found.start]] * 4 + BYTE_KINDS[part.data[found.end - 1]]
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs in all texts: ``word`` (a fingerprint), ``shape`` and ``n``."""
+def pack(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts in slices: each slice's different words, and per text where its words stand among them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1), LOOKED_UP_BYTES):
+                found = words(part)
+                marks, first, place, n = np.unique(fingerprints(part, found), return_index=True, return_inverse=True, return_counts=True)
+                row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                yield pa.record_batch([
+                    row(batch.column(0).slice(part.first, len(part))), row(pa.array(found.counts)),
+                    pa.array([place.astype(np.int32).tobytes()], pa.binary()), row(pa.array(marks.view(np.int64))),
+                    row(pa.array(shapes(part, found)[first].astype(np.int32))), row(pa.array(n)),
+                ], ["keys", "n_words", "places", "words", "shapes", "n"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    schema = f"keys array<{kind}>, n_words array<long>, places binary, words array<long>, shapes array<int>, n array<long>"
+    return docs.select(key, text).mapInArrow(run, schema).withColumn("slice", F.monotonically_increasing_id())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-        def summed() -> pa.RecordBatch:
-            marks, first, place = np.unique(np.concatenate([g[0] for g in gathered]), return_index=True, return_inverse=True)
-            n = np.bincount(place, np.concatenate([g[2] for g in gathered])).astype(np.int64)
-            shape = np.concatenate([g[1] for g in gathered])[first]
-            return pa.record_batch([marks.view(np.int64), shape.astype(np.int32), n], ["word", "shape", "n"])
+def slice_words(packed: DataFrame) -> DataFrame:
+    """One row for each different word of a slice: ``slice``, its ``place`` there, ``word``, ``shape`` and ``n``."""
 
-        held = 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
-                found = words(part)
-                marks, first, n = np.unique(fingerprints(part, found), return_index=True, return_counts=True)
-                gathered.append((marks, shapes(part, found)[first], n))
-                held += len(marks)
-                if held > GATHERED:
-                    yield summed()
-                    gathered, held = [], 0
-        if gathered:
-            yield summed()
+            for k in range(batch.num_rows):
+                found, shape, n = (batch.column(c)[k].values for c in (1, 2, 3))
+                same = np.full(len(found), batch.column(0)[k].as_py())
+                yield pa.record_batch([same, np.arange(len(found), dtype=np.int32), found, shape, n], ["slice", "place", "word", "shape", "n"])
+
+    return packed.select("slice", "words", "shapes", "n").mapInArrow(run, "slice long, place int, word long, shape int, n long")
 
-    counts = docs.select(text).mapInArrow(count, "word long, shape int, n long")
-    return counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n"))
+
+def count_words(found: DataFrame) -> DataFrame:
+    """How often each word occurs in all texts: ``word`` (a fingerprint), ``shape`` and ``n``."""
+    return found.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n"))
 
 
 @dataclass
 class Vocabulary:
-    """The frequent words as sorted fingerprints with their classes, and per class the log of its number of words."""
+    """The classes: of frequent words (sorted fingerprints), and of the others by shape and frequency.
+
+    ``totals`` has the occurrences of each class, and ``shared`` the class of each
+    shape and power of two in a word's count.
+    """
 
     marks: np.ndarray
     classes: np.ndarray
-    spread: np.ndarray
+    shared: np.ndarray
+    totals: np.ndarray
 
-    def classify(self, part: Slice, found: Words) -> np.ndarray:
-        """The class of each word."""
-        marks = fingerprints(part, found).view(np.int64)
-        out = FREQUENT + shapes(part, found)
+    def classify(self, marks: np.ndarray, shape: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The class of each word, given how often it occurs in all texts."""
+        out = self.shared[shape, np.log2(n).astype(int)]
         if len(self.marks):
             at = np.minimum(np.searchsorted(self.marks, marks), len(self.marks) - 1)
             known = self.marks[at] == marks
@@ -105,99 +118,139 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The most frequent words, and how many different words every shape has."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    sizes = np.ones(CLASSES)
-    for row in counts.groupBy("shape").agg(F.count("*").alias("n")).collect():
-        sizes[FREQUENT + row["shape"]] = row["n"]
-    order = np.argsort(np.array([row["word"] for row in top], np.int64))
-    return Vocabulary(np.array([row["word"] for row in top], np.int64)[order], order, np.log(sizes))
+    """Classes for the words of a corpus."""
+    top = counts.orderBy(F.desc("n"), "word").limit(int(OWN_CLASSES * counts.count() ** 0.5)).toPandas()
+    power = F.floor(F.log2("n")).cast("int").alias("power")
+    rest = counts.groupBy("shape", power).agg(F.sum("n").alias("n")).orderBy("power", "shape").toPandas()
+    shared = np.zeros((SHAPES, 64), np.int64)
+    shared[rest["shape"], rest["power"]] = len(top) + np.arange(len(rest))
+    totals = np.concatenate([top["n"], rest["n"]]).astype(float)
+    np.subtract.at(totals, shared[top["shape"], np.log2(top["n"].to_numpy(float)).astype(int)], top["n"])
+    order = np.argsort(top["word"].to_numpy(np.int64))
+    return Vocabulary(top["word"].to_numpy(np.int64)[order], order, shared, totals)
+
+
+def classify_texts(packed: DataFrame, found: DataFrame, counts: DataFrame, known: Vocabulary, kind: str) -> DataFrame:
+    """Per slice the ``classes`` of all words, and per text the summed log ``share`` of its words in their classes."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks, shape, n = (column.to_numpy() for column in batch.columns)
+            classes = known.classify(marks, shape, n)
+            yield pa.record_batch([batch.column(0), classes.astype(np.int32), np.log(n / known.totals[classes])], ["word", "class", "share"])
+
+    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
+        place = table["place"].to_numpy()
+        classes, share = np.empty(len(place), np.int32), np.empty(len(place))
+        classes[place], share[place] = table["class"].to_numpy(), table["share"].to_numpy()
+        places = np.frombuffer(texts["places"][0].as_py(), np.int32)
+        n_words = texts["n_words"][0].values.to_numpy()
+        sums = np.concatenate([[0], np.cumsum(share[places])])[np.concatenate([[0], np.cumsum(n_words)])]
+        return pa.table({
+            "keys": texts["keys"], "n_words": texts["n_words"], "share": pa.array([np.diff(sums)], pa.list_(pa.float64())),
+            "classes": pa.array([classes[places].tobytes()], pa.binary()),
+        })
+
+    of_word = counts.select("word", "shape", "n").mapInArrow(classify, "word long, class int, share double")
+    looked_up = found.select("slice", "place", "word").join(of_word, "word").select("slice", "place", "class", "share")
+    texts = packed.select("slice", "keys", "n_words", "places").groupBy("slice")
+    return texts.cogroup(looked_up.groupBy("slice")).applyInArrow(run, f"keys array<{kind}>, n_words array<long>, share array<double>, classes binary")
 
 
 class Network:
-    """Predicts a word's class from the classes around it, through one hidden layer."""
-
-    def __init__(self, weights: np.ndarray | None = None, seed: int = 5):
-        shapes_ = (len(REACH), CLASSES, HIDDEN), (HIDDEN + 1, CLASSES)
-        sizes = [int(np.prod(s)) for s in shapes_]
-        if weights is None:
-            weights = (np.random.default_rng(seed).standard_normal(sum(sizes)) * 0.1).astype(np.float32)
-        self.weights = weights
-        self.into = weights[: sizes[0]].reshape(shapes_[0])
-        self.out = weights[sizes[0] :].reshape(shapes_[1])
-
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.into[0][around[0]]
-        for k in range(1, len(REACH)):
-            hidden += self.into[k][around[k]]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ self.out[:-1]
-        scores += self.out[-1]
-        return hidden, scores
+    """Predicts a word's class from the classes around it, through one hidden layer.
+
+    The classes are the leaves of a binary tree, and the network decides at each node on the
+    way down, so the work for a word grows with the logarithm of their number.  Without
+    training it gives each class its share of all words.
+    """
+
+    def __init__(self, totals: np.ndarray, seed: int = 5):
+        self.outside = len(totals)
+        self.depth = max(1, int(len(totals) - 1).bit_length())
+        self.leaves = 1 << self.depth
+        below = np.zeros(2 * self.leaves)
+        below[self.leaves : self.leaves + len(totals)] = totals
+        for node in range(self.leaves - 1, 0, -1):
+            below[node] = below[2 * node] + below[2 * node + 1]
+        sides = np.log(np.maximum(below, 1e-9)).reshape(-1, 2)
+        self.usual = (sides[:, 1] - sides[:, 0]).astype(np.float32)
+        # A row for each class at each place in REACH, then one for each node.
+        self.nodes_from = len(REACH) * (self.outside + 1)
+        self.weights = np.zeros((self.nodes_from + self.leaves, HIDDEN), np.float32)
+        self.weights[: self.nodes_from] = np.random.default_rng(seed).standard_normal((self.nodes_from, HIDDEN)) * 0.3
+
+    def _forward(self, around: np.ndarray, middle: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows used, the hidden layer, the nodes' weights, the turns taken and how they were foreseen."""
+        rows = around + (np.arange(len(REACH)) * (self.outside + 1))[:, None]
+        hidden = np.tanh(self.weights[rows].sum(axis=0))
+        path = (middle + self.leaves)[:, None] >> np.arange(self.depth + 1)
+        nodes, right = path[:, 1:], path[:, :-1] & 1
+        towards = self.weights[self.nodes_from + nodes]
+        scores = np.matmul(towards, hidden[:, :, None])[:, :, 0] + self.usual[nodes]
+        return rows, hidden, nodes, towards, right, scores
 
     def log_probability(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """Of each middle class given those around it (one row per place in REACH)."""
-        _, scores = self._forward(around)
-        chosen = scores[np.arange(len(middle)), middle]
-        peak = scores.max(axis=1)
-        scores -= peak[:, None]
-        np.exp(scores, out=scores)
-        return chosen - peak - np.log(scores.sum(axis=1))
-
-    def learn(self, around: np.ndarray, middle: np.ndarray, seen: np.ndarray) -> None:
-        """One step of Adagrad; ``seen`` holds the squares of earlier slopes."""
-        hidden, scores = self._forward(around)
-        scores -= scores.max(axis=1, keepdims=True)
-        slope = np.exp(scores)
-        slope /= slope.sum(axis=1, keepdims=True)
-        slope[np.arange(len(middle)), middle] -= 1
-        slope /= len(middle)
-        back = (slope @ self.out[:-1].T) * (1 - hidden**2)
-        grad = np.zeros_like(self.weights)
-        into, out = grad[: self.into.size].reshape(self.into.shape), grad[self.into.size :].reshape(self.out.shape)
-        out[:-1], out[-1] = hidden.T @ slope, slope.sum(axis=0)
-        for k in range(len(REACH)):
-            np.add.at(into[k], around[k], back)
-        seen += grad**2
-        self.weights -= RATE * grad / (np.sqrt(seen) + 1e-6)
-
-
-def surroundings(classes: np.ndarray, found: Words) -> np.ndarray:
-    """The classes at each place in REACH around every word; OUTSIDE beyond its text."""
-    text = found.text
-    out = np.full((len(REACH), len(classes)), OUTSIDE)
+        *_, right, scores = self._forward(around, middle)
+        return -np.logaddexp(0, np.where(right, -scores, scores)).sum(axis=1, dtype=float)
+
+    def learn(self, around: np.ndarray, middle: np.ndarray, seen: np.ndarray, uses: np.ndarray) -> None:
+        """One step of Adagrad on the rows used; ``seen`` holds the squares of earlier slopes."""
+        rows, hidden, nodes, towards, right, scores = self._forward(around, middle)
+        slope = 1 / (1 + np.exp(-scores)) - right.astype(np.float32)
+        back = np.matmul(slope[:, None, :], towards)[:, 0] * (1 - hidden**2)
+        for used, grad in (
+            (rows.ravel(), lambda at: back[at % len(middle)]),
+            (self.nodes_from + nodes.ravel(), lambda at: hidden[at // self.depth] * slope.ravel()[at, None]),
+        ):
+            order = np.argsort(used, kind="stable")
+            first = np.flatnonzero(np.diff(used[order], prepend=-1))
+            row = used[order[first]]
+            total = np.add.reduceat(grad(order), first, axis=0)
+            seen[row] += total**2
+            uses[row] += np.diff(first, append=len(order))
+            self.weights[row] -= RATE * total / np.sqrt(seen[row])
+
+
+def surroundings(classes: np.ndarray, text: np.ndarray, outside: int) -> np.ndarray:
+    """The classes at each place in REACH around every word; ``outside`` beyond its text."""
+    out = np.full((len(REACH), len(classes)), outside)
     for k, step in enumerate(REACH):
         to, source = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
-        out[k, to] = np.where(text[to] == text[source], classes[source], OUTSIDE)
+        out[k, to] = np.where(text[to] == text[source], classes[source], outside)
     return out
 
 
-def train(docs: DataFrame, known: Vocabulary, text: str = "text") -> Network:
-    """The average of the networks that the tasks train, weighted by the words each has learnt from."""
+def _texts(classes: pa.Scalar, n_words: pa.Scalar, outside: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's classes, those around them, and the number of words of each text."""
+    own, n = np.frombuffer(classes.as_py(), np.int32), n_words.values.to_numpy()
+    return own, surroundings(own, np.repeat(np.arange(len(n)), n), outside), n
+
+
+def train(coded: DataFrame, totals: np.ndarray) -> Network:
+    """The average of the networks that the tasks train; each row of weights counts by its uses."""
+    columns = [f"w{k}" for k in range(HIDDEN)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network()
-        seen, n = np.full_like(network.weights, 1e-4), 0
+        network = Network(totals)
+        seen, uses = np.ones_like(network.weights), np.zeros(len(network.weights), np.int64)
         for batch in batches:
-            for part in slices(batch.column(0)):
-                found = words(part)
-                classes = known.classify(part, found)
-                around = surroundings(classes, found)
+            for k in range(batch.num_rows):
+                classes, around, _ = _texts(batch.column(0)[k], batch.column(1)[k], network.outside)
                 chosen = np.random.default_rng(len(classes)).permutation(len(classes))[: -(-len(classes) // STRIDE)]
                 for first in range(0, len(chosen), STEP_WORDS):
                     step = chosen[first : first + STEP_WORDS]
-                    network.learn(around[:, step], classes[step], seen)
-                n += len(chosen)
-        if n:
-            yield pa.record_batch([
-                pa.array(np.arange(len(network.weights), dtype=np.int32)),
-                pa.array(network.weights.astype(np.float64) * n), pa.array(np.full(len(network.weights), n)),
-            ], ["place", "weight", "n"])
+                    network.learn(around[:, step], classes[step], seen, uses)
+        used = np.flatnonzero(uses)
+        weighted = network.weights[used].astype(float) * uses[used, None]
+        yield pa.record_batch([used.astype(np.int32), uses[used], *weighted.T.copy()], ["row", "uses", *columns])
 
-    parts = docs.select(text).mapInArrow(learn, "place int, weight double, n long")
-    mean = (F.sum("weight") / F.sum("n")).alias("weight")
-    averaged = parts.groupBy("place").agg(mean).orderBy("place").toPandas()
-    return Network(averaged["weight"].to_numpy().astype(np.float32) if len(averaged) else None)
+    parts = coded.select("classes", "n_words").mapInArrow(learn, "row int, uses long, " + ", ".join(f"{c} double" for c in columns))
+    mean = parts.groupBy("row").agg(*[(F.sum(c) / F.sum("uses")).cast("float").alias(c) for c in columns]).toPandas()
+    network = Network(totals)
+    network.weights[mean["row"]] = mean[columns]
+    return network
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,27 +258,36 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A null text and one without words have a sum of 0 and no mean.
     """
-    checkpoint_root(docs.sparkSession)
-    known = vocabulary(count_words(docs, text).checkpoint())
-    network = train(docs, known, text)
+    spark = docs.sparkSession
+    kind = docs.schema[key].dataType.simpleString()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = work_dir(spark, "likelihood")
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    packed = stored(pack(docs, key, text))
+    found = slice_words(packed)
+    counts = stored(count_words(found))
+    known = vocabulary(counts)
+    coded = stored(classify_texts(packed, found, counts, known, kind))
+    network = train(coded, known.totals)
     names = [key, "n_words", "log_likelihood", "mean_log_likelihood"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
-                found = words(part)
-                classes = known.classify(part, found)
-                around = surroundings(classes, found)
-                chance = -known.spread[classes]
+            for k in range(batch.num_rows):
+                classes, around, n = _texts(batch.column(3)[k], batch.column(1)[k], network.outside)
+                chance = np.zeros(len(classes) + 1)
                 for first in range(0, len(classes), SCORED_WORDS):
                     step = slice(first, first + SCORED_WORDS)
-                    chance[step] += network.log_probability(around[:, step], classes[step])
-                total = np.diff(np.concatenate([[0], np.cumsum(chance)])[found.first])
-                n = found.counts
+                    chance[1:][step] = network.log_probability(around[:, step], classes[step])
+                total = np.diff(np.cumsum(chance)[np.concatenate([[0], np.cumsum(n)])]) + batch.column(2)[k].values.to_numpy()
                 yield pa.record_batch([
-                    batch.column(0).slice(part.first, len(part)), pa.array(n), pa.array(np.where(n > 0, total, 0.0)),
+                    batch.column(0)[k].values, pa.array(n), pa.array(np.where(n > 0, total, 0.0)),
                     pa.array(total / np.maximum(n, 1), mask=n == 0),
                 ], names)
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(score, f"`{key}` {kind}, n_words long, log_likelihood double, mean_log_likelihood double")
+    return coded.select("keys", "n_words", "share", "classes").mapInArrow(
+        score, f"`{key}` {kind}, n_words long, log_likelihood double, mean_log_likelihood double"
+    )

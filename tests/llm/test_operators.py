@@ -117,6 +117,16 @@ def test_likelihood_prefers_word_order_it_has_seen(spark):
     assert (got[101]["n_words"], got[101]["log_likelihood"], got[102]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_likelihood_tells_known_words_from_unknown_ones_of_the_same_shape(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("etaoinshrdlu", k=8))
+    frequent, known = [word() for _ in range(300)], [word() for _ in range(300)]
+    line = lambda other: " ".join(other() if k % 4 == 0 else draw.choice(frequent) for k in range(400))
+    rows = [(k, line(lambda: draw.choice(known))) for k in range(100)] + [(k, line(word)) for k in range(100, 105)]
+    got = {r["doc_id"]: r["mean_log_likelihood"] for r in likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert max(got[k] for k in range(100, 105)) < min(got[k] for k in range(100)) - 2 / 4
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
