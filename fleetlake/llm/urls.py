@@ -21,55 +21,91 @@ RULES = (
 )
 
 # Hand-labelled URLs on reserved example domains, made up for training: sites to keep.
+# Hyphens, and names that merely contain an unwanted term, occur here too.
 WANTED_URLS = (
     "https://news.example.org/en/4411",
-    "https://www.library.example.org/fr/82.html",
-    "http://museum.example.net/de/301",
-    "https://blog.gardener.example.net/en/77?page=2&ref=x",
+    "http://www.city-library.example.org/fr/82.html",
+    "https://museum.example.net/de/301",
+    "http://blog.back-garden.example.net/en/77?page=2&ref=x",
     "https://m.weather.example.org/en/1205#top",
-    "http://university.example.org/en/9031/",
+    "http://state-university.example.org/en/9031/",
     "https://docs.compiler.example.net/en/18?utm_source=feed",
-    "https://recipes.example.com/es/640",
-    "http://www.history.example.org/de/2210?page=2&ref=x",
-    "https://blog.astronomy.example.com/fr/93.html",
-    "https://orchestra.example.net/en/7#top",
+    "http://slow-food-recipes.example.com/es/640",
+    "https://www.history.example.org/de/2210?page=2&ref=x",
+    "http://blog.astronomy.example.com/fr/93.html",
+    "https://youth-orchestra.example.net/en/7#top",
     "http://m.railways.example.org/de/5190/",
     "https://parliament.example.org/es/33?utm_source=feed",
-    "https://www.physics.example.net/en/871",
-    "http://blog.chess.example.org/fr/402?page=2&ref=x",
-    "https://botany.example.com/en/1566.html",
-    "https://m.theatre.example.net/es/28#top",
+    "http://www.physics-notes.example.net/en/871",
+    "https://blog.chess.example.org/fr/402?page=2&ref=x",
+    "http://botany.example.com/en/1566.html",
+    "https://m.open-air-theatre.example.net/es/28#top",
     "http://www.geology.example.org/en/730/",
     "https://poetry.example.org/de/64",
-    "https://blog.cycling.example.net/fr/3108?utm_source=feed",
+    "http://blog.cycling.example.net/fr/3108?utm_source=feed",
+    "https://essex-county.example.org/councils/2021/minutes",
+    "http://alphabet-school.example.org/letters/a",
+    "https://www.red-cross-volunteers.example.org/how-to/help/at-home",
+    "http://wiki.example.com/Main_Page",
+    "https://shop.example.com/books/gardening/tomatoes-for-beginners",
+    "http://forum.woodwork.example.net/thread/best-glue-for-oak?page=3",
+    "https://hospital.example.org/patients/visiting-hours",
+    "http://st-marys-choir.example.org/",
+    "https://www.tibetan-art.example.org/collection/scrolls",
+    "http://archive.example.net/texts/1890/letters-from-the-coast",
 )
-# The same for sites to leave out: adult, gambling, drug, link-farm and tracking hosts.
+# The same for sites to leave out: adult, gambling, drug and link-farm hosts, and tracking
+# addresses, which only length, depth, digits and parameters give away.
 UNWANTED_URLS = (
-    "https://free-poker.example.org/en/411",
+    "https://freepoker.example.org/en/411",
     "http://www.hot-singles.example.net/fr/82.html",
-    "https://m.cheap-meds.example.org/de/301",
-    "http://blog.win-cash.example.net/en/77?page=2&ref=x",
-    "https://click-ads.example.com/en/1205#top",
-    "https://www.link-farm.example.org/en/9031/",
-    "http://best-slots.example.net/en/18?utm_source=feed",
-    "https://m.sexy-cams.example.com/es/640",
+    "https://m.cheapmeds.example.org/de/301",
+    "http://blog.jackpot-cash.example.net/en/77?page=2&ref=x",
+    "https://adclicks.example.com/en/1205#top",
+    "http://www.link-farm.example.org/en/9031/",
+    "https://bestslots.example.net/en/18?utm_source=feed",
+    "http://m.sexycams.example.com/es/640",
     "https://buy-pills-now.example.org/de/2210?page=2&ref=x",
-    "http://www.lucky-bets.example.com/fr/93.html",
-    "https://track-pixel.example.net/en/7#top",
-    "https://blog.spam-blog.example.org/de/5190/",
-    "http://fast-loans24.example.org/es/33?utm_source=feed",
-    "https://www.xxx-video.example.net/en/871",
-    "https://m.mega-jackpot.example.org/fr/402?page=2&ref=x",
-    "http://free-download7.example.com/en/1566.html",
-    "https://pop-under.example.net/es/28#top",
-    "https://www.diet-pills.example.org/en/730/",
-    "http://cash-casino.example.org/de/64",
-    "https://m.adult-chat.example.net/fr/3108?utm_source=feed",
+    "http://www.luckybets.example.com/fr/93.html",
+    "https://casino.example.net/en/7#top",
+    "http://blog.spam-blog.example.org/de/5190/",
+    "https://payday-loans.example.org/es/33?utm_source=feed",
+    "http://www.xxxvideo.example.net/en/871",
+    "https://m.megajackpot.example.org/fr/402?page=2&ref=x",
+    "http://viagra.example.com/en/1566.html",
+    "https://porn-tube.example.net/es/28#top",
+    "http://www.dietpills.example.org/en/730/",
+    "https://cash-casino.example.org/de/64",
+    "http://m.adultchat.example.net/fr/3108?utm_source=feed",
+    "https://x7k2q9.a81.cdn4.example.com/r?c=8812&s=19&u=77120&k=4",
+    "http://go.trk55.b2.example.net/c/99120/41?aff=2209&sub=7&cid=55102",
+    "https://a1.b22.q8z4w1.example.com/p/7781?id=90121&src=4&z=11&t=3",
+    "http://dl9.k3.mirror77.example.net/get/11820/4?f=2201&m=8&x=90",
+    "https://7x24vq.r10.n5.example.com/v?q=10021&a=5&b=77&c=12",
+    "http://click.z90.t4k.example.com/o/4410021?pid=77&oid=1201&s1=9",
+    "https://u82.w6.p3x9d.example.net/in/20/88112?k=1&v=20018&e=6",
+    "http://q5.hj72k.s31.example.com/l?to=88123&from=221&n=4&w=3",
+    "https://get.m44.v8t2.example.com/d/120/5521?s=120&g=7&h=2201",
+    "http://r3.i91.y6b8f.example.net/z?id=55120&ad=31&pos=2&ts=1718",
+    "https://sexshop.example.org/",
+    "http://bingo.example.com/play",
+    "https://warez.example.net/top",
+    "http://escorts.example.com/about-us",
+    "https://meds.example.org/2023/order",
+    "https://www.roulette-system.example.net/",
+    "http://t77.example.net/c/99120/41?aff=2209&sub=7&cid=55102",
+    "https://px4.example.org/7781?id=90121&src=4&z=11&t=3",
+    "http://ads.example.com/banner",
+)
+# What names of unwanted sites are made of.
+UNWANTED_TERMS = (
+    r"\bads?\b|adclick|adult|bets?|bingo|cams?|casino|escort|gambl|hookup|jackpot|link-?farm|loans?|lottery|meds|nude|pills?|"
+    "poker|porn|roulette|sex|singles|slots?|spam|viagra|warez|xxx"
 )
 
 FEATURES = (
     "url_length", "host_length", "path_length", "host_depth", "path_depth",
-    "digit_ratio", "hyphens", "host_entropy", "n_params", "suffix_unwanted",
+    "digit_ratio", "unwanted_terms", "host_entropy", "n_params", "suffix_unwanted",
 )
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # Weight, in URLs, of the overall share in a suffix's share of unwanted URLs.
@@ -121,7 +157,7 @@ def url_features(rows: DataFrame, suffixes: DataFrame, url: str = "url") -> Data
         "host_depth": count(host, r"\."),
         "path_depth": count(path, "/"),
         "digit_ratio": count(text, "[0-9]") / F.greatest(F.length(text), F.lit(1)),
-        "hyphens": count(host, "-"),
+        "unwanted_terms": count(host, UNWANTED_TERMS),
         "host_entropy": _entropy(host),
         "n_params": count(text, "[?&][^=&#]+="),
         "suffix": F.substring_index(host, ".", -1),

@@ -78,6 +78,21 @@ def test_urls_follow_the_longest_rule(spark):
     assert got == dict(enumerate(given.values()))
 
 
+def test_urls_of_unseen_hosts_are_judged_by_more_than_hyphens(spark):
+    """The hosts are made up for the test and none of them is among the labelled ones."""
+    wanted = """https://coffee-roasters.example/about https://trains.example/timetable/2024 https://old-town-hall.example/en/12
+        https://www.mountain-rescue.example/volunteer?page=2 http://birdwatching.example/de/9.html https://kids-science-lab.example/experiments/volcano
+        https://tax-office.example/forms/a1 https://maths.example/proofs/primes https://www.bread-and-butter.example/fr/77 http://sailing.example/#top"""
+    unwanted = """https://royalcasino.example/en/12 https://nudegirls.example/about http://onlineroulette.example/de/9.html
+        https://www.escortlist.example/fr/77 https://lotterywinners.example/2024 https://poker-night.example/?page=2 https://hardporn.example/#top
+        http://n4.c81.example/t/88121/7?a=19022&b=3&c=71&d=5 https://bingohall.example/forms/a1 https://pillstore.example/volunteer"""
+    hosts = [(u, "allow") for u in wanted.split()] + [(u, "block") for u in unwanted.split()]
+    rows = spark.createDataFrame([(k, u) for k, (u, _) in enumerate(hosts)], "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(rows, rules=()).collect()}
+    wrong = [(u, v) for k, (u, v) in enumerate(hosts) if got[k] != v]
+    assert len(wrong) <= 2, wrong
+
+
 def test_quality_counts_equal_plain_python(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for r in quality.judge_quality(docs).collect():
