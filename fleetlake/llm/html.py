@@ -28,36 +28,55 @@ SKIPPED = frozenset("script style noscript template svg math iframe object canva
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Regions around the text, by element and by words in class, id or role.
-AROUND = frozenset("nav header footer aside form menu dialog".split())
+AROUND = frozenset("nav header footer aside menu dialog".split())
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disqus footer header login menu modal nav navbar navigation newsletter notice popup promo promoted related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, the ones that hold articles of their own, such as readers' comments.
+OTHER_ARTICLES = frozenset("comment comments disqus related replies respond".split())
 TEXT_REGIONS = frozenset("article main".split())
+# Region of what may lie around the text: words and links decide there.
+DOUBTFUL = -0.5
 
 
 @dataclass
 class Block:
     """One block's text, its words, how many of them are linked, and its region.
 
-    ``region`` is 1 inside the page's article, -1 inside something around it, else 0.
+    ``region`` is 1 inside the page's article, -1 inside something around it, DOUBTFUL
+    inside what may be either, else 0.
     """
 
     text: str
     words: int
     linked: int
-    region: int
+    region: float
 
 
-def _region(name: str, attributes: str, outer: int) -> int:
-    """The region of an element inside another: what lies around the text stays so throughout."""
-    if outer < 0:
+def _region(name: str, attributes: str, outer: float) -> float:
+    """The region of an element inside another; -2 is one around the text in which no article can open.
+
+    A form, or a name like ``has-sidebar`` that only contains a telling word, proves
+    nothing: it may wrap the whole page.
+    """
+    if outer < -1:
+        return outer
+    names = [re.findall(r"[a-z]+", n) for m in HINT.findall(attributes) for n in m.lower().strip("\"'").split()]
+    hints = {w for n in names for w in n}
+    if name in ("body", "html"):
+        return 1 if "article" in hints else outer
+    telling = {w for n in names if AROUND_WORDS.issuperset(n) for w in n}
+    if telling or name in AROUND and not (name == "header" and outer > 0):
+        return -2 if outer > 0 or telling & OTHER_ARTICLES else -1
+    if name in TEXT_REGIONS:
+        return 1
+    if outer == -1:
         return outer
-    hints = {w for m in HINT.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
-    if name not in ("body", "html") and hints & AROUND_WORDS or name in AROUND and not (name == "header" and outer > 0):
-        return -1
-    return 1 if name in TEXT_REGIONS or "article" in hints else outer
+    if name == "form" or hints & AROUND_WORDS:
+        return DOUBTFUL
+    return 1 if "article" in hints else outer
 
 
 def blocks(page: str) -> list[Block]:
@@ -65,7 +84,7 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, int]] = []  # elements that aren't inline, with their regions
+    open_: list[tuple[str, float]] = []  # elements that aren't inline, with their regions
     region, in_link, place = 0, False, 0
 
     def text(piece: str) -> None:
@@ -77,7 +96,7 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
-            out.append(Block(" ".join(words), len(words), min(len(words), len(html.unescape(" ".join(linked)).split())), region))
+            out.append(Block(" ".join(words), len(words), min(len(words), len(html.unescape(" ".join(linked)).split())), max(region, -1)))
         parts.clear()
         linked.clear()
 
@@ -140,6 +159,11 @@ LABELLED = (
     ((20, 0.0, 3, 1.0, 0, 0.0, -1), 0), ((35, 0.0, 2, 1.0, 50, 0.0, -1), 0), ((90, 0.05, 12, 0.9, 8, 0.0, -1), 0),
     ((6, 0.0, 2, 0.6, 2, 1.0, -1), 0), ((50, 0.0, 0, 0.0, 0, 0.0, -1), 0), ((28, 0.1, 45, 0.0, 33, 0.0, -1), 0),
     ((10, 0.5, 80, 0.0, 60, 0.1, -1), 0), ((1, 0.0, 90, 0.0, 1, 0.0, -1), 0), ((150, 0.0, 4, 0.0, 2, 1.0, -1), 0),
+    # Forms and wrappers that may hold the whole page or only fields and buttons: words and links decide.
+    ((60, 0.0, 1, 0.0, 45, 0.0, DOUBTFUL), 1), ((45, 0.1, 60, 0.0, 50, 0.0, DOUBTFUL), 1), ((25, 0.0, 45, 0.0, 1, 1.0, DOUBTFUL), 1),
+    ((90, 0.02, 0, 0.0, 0, 0.0, DOUBTFUL), 1), ((15, 0.0, 30, 0.0, 20, 0.0, DOUBTFUL), 1), ((35, 0.0, 0, 0.0, 60, 0.0, DOUBTFUL), 1),
+    ((1, 0.0, 16, 0.0, 1, 0.0, DOUBTFUL), 0), ((2, 0.0, 2, 0.0, 1, 0.0, DOUBTFUL), 0), ((8, 0.0, 2, 1.0, 3, 0.0, DOUBTFUL), 0),
+    ((1, 1.0, 40, 0.0, 1, 1.0, DOUBTFUL), 0), ((30, 0.9, 2, 1.0, 5, 1.0, DOUBTFUL), 0), ((14, 0.8, 50, 0.0, 9, 1.0, DOUBTFUL), 0),
     # Pages without such elements: words and links decide.
     ((40, 0.0, 6, 0.0, 55, 0.0, 0), 1), ((55, 0.02, 40, 0.0, 30, 0.0, 0), 1), ((30, 0.1, 55, 0.02, 3, 1.0, 0), 1),
     ((8, 0.0, 2, 1.0, 40, 0.0, 0), 1), ((5, 0.0, 50, 0.0, 45, 0.0, 0), 1), ((12, 0.0, 38, 0.0, 41, 0.1, 0), 1),

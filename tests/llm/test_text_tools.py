@@ -90,3 +90,16 @@ def test_regions_decide_before_words_and_links():
     sizes, shares = (0.0, 1.0, 5.0, 20.0, 80.0), (0.0, 0.3, 0.7, 1.0)
     for row in itertools.product(sizes[1:], shares, sizes, shares, sizes, shares):
         assert html.is_text(tree, (*row, 1.0)) and not html.is_text(tree, (*row, -1.0))
+
+
+def test_wrappers_around_the_whole_page_keep_its_text():
+    tree = html.grow(list(html.LABELLED))
+    long = "This paragraph has more than enough words in it to be told from the labels and buttons around it."
+    for wrapper in ("form id=aspnetForm", "div class='has-sidebar'", "div class='content-sidebar-wrap'", "div class=modal"):
+        name = wrapper.split()[0]
+        page = f"<body><{wrapper}><nav><a href=/>Home</a></nav>{{}}<div class=footer>Imprint</div></{name}></body>"
+        assert html.main_text(page.format(f"<article><h1>Title</h1><p>{long}</p></article>"), tree) == f"Title {long}"
+        if wrapper != "div class=modal":
+            assert html.main_text(page.format(f"<p>{long}</p><p>{long}</p><label>Name</label>"), tree) == f"{long} {long}"
+    comments = f"<main><p>{long}</p></main><div id=comments><article><p>{long}</p></article></div>"
+    assert html.main_text(comments, tree) == long
