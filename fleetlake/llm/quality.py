@@ -25,9 +25,11 @@ from fleetlake.session import checkpoint_root
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-# Distance from the language's median loss at which a document is rejected, in
-# interquartile ranges.  Short texts vary more: at SHORT_BYTES the band is wider by the root of 2.
-BAND = 4.0
+# Distances below and above the language's median loss at which a document is rejected, in
+# interquartile ranges, set where labelled documents are told apart best; OTHER_BAND comes from all
+# languages together.  Short texts vary more: at SHORT_BYTES the band is wider by the root of 2.
+BANDS = {"de": (1.5, 1.9), "en": (2.7, 2.0), "es": (1.3, 5.7), "fr": (1.4, 2.4)}
+OTHER_BAND = (1.9, 2.2)
 SHORT_BYTES = 600
 # Distinct n-grams that a task gathers before it passes their counts on.
 GATHERED = 1 << 20
@@ -156,11 +158,14 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     usual = measured.filter("loss is not null").groupBy("lang").agg(F.percentile_approx("loss", [0.25, 0.5, 0.75], 10000).alias("usual"))
     joined = measured.join(usual, "lang", "left")
     spread = F.greatest(F.col("usual")[2] - F.col("usual")[0], F.lit(0.01))
-    room = BAND * spread * F.sqrt(1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1)))
+    distance = (F.col("loss") - F.col("usual")[1]) / spread / F.sqrt(1 + SHORT_BYTES / F.greatest("n_bytes", F.lit(1)))
+    below, above = (F.lit(edge) for edge in OTHER_BAND)
+    for lang, band in BANDS.items():
+        below, above = (F.when(F.col("lang") == lang, edge).otherwise(other) for edge, other in zip(band, (below, above)))
     too_short = F.col("n_words") < MIN_WORDS
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = joined.withColumn("base_failed", too_short | repeats)
-    usual_loss = F.coalesce(F.abs(F.col("loss") - F.col("usual")[1]) <= room, F.lit(False))
+    usual_loss = F.coalesce(distance.between(-below, above), F.lit(False))
     return judged.withColumn("kept", ~F.col("base_failed") & usual_loss).select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "loss"
     )

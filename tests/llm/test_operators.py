@@ -105,6 +105,14 @@ def test_quality_counts_equal_plain_python(docs):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_loss_bands_reject_labelled_bad_documents_that_pass_the_base_rules(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    judged = quality.judge_quality(spark.read.parquet(f"{folder}/documents.parquet")).filter("not base_failed")
+    rows = judged.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("quality", "kept").collect()
+    good, bad = ([r["kept"] for r in rows if r["quality"] == label] for label in (1, 0))
+    assert sum(bad) <= 0.2 * len(bad) and sum(good) >= 0.97 * len(good)
+
+
 def test_embedding_links_equal_all_pairs(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((150, 16))
