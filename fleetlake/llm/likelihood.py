@@ -28,8 +28,7 @@ OWN_CLASSES = 4
 SHAPES = 64
 REACH = (-2, -1, 1, 2)
 HIDDEN = 24
-# Of all words, one in so many is predicted in training; a step takes so many.
-STRIDE = 8
+# Training predicts every word, so many in a step.
 STEP_WORDS = 1024
 RATE = 0.1
 SCORED_WORDS = 8192
@@ -238,7 +237,7 @@ def train(coded: DataFrame, totals: np.ndarray) -> Network:
         for batch in batches:
             for k in range(batch.num_rows):
                 classes, around, _ = _texts(batch.column(0)[k], batch.column(1)[k], network.outside)
-                chosen = np.random.default_rng(len(classes)).permutation(len(classes))[: -(-len(classes) // STRIDE)]
+                chosen = np.random.default_rng(len(classes)).permutation(len(classes))
                 for first in range(0, len(chosen), STEP_WORDS):
                     step = chosen[first : first + STEP_WORDS]
                     network.learn(around[:, step], classes[step], seen, uses)
