@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, embeddings, html, likelihood, mixing, neardup, personal, quality, shards, urls
+from fleetlake.llm import bpe, embeddings, html, likelihood, mixing, neardup, personal, quality, repeats, shards, urls
 
 SHARDS = 40
 # Documents are near duplicates when their shingle sets share this part of their union.
@@ -71,3 +71,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = bpe.encode_documents(table(spark, tables_dir, "documents"))
     decoded = bpe.decode_documents(encoded.withColumn("ids_sha256", F.sha2("ids", 256)))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses to documents of smaller ids, and a digest of what remains."""
+    kept = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
