@@ -31,10 +31,10 @@ from fleetlake.llm.suffixes import PrefixHashes, sort_suffixes
 from fleetlake.llm.text import Slice, slices
 from fleetlake.session import work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Text whose blocks are compared in one task, and blocks whose suffixes are sorted in one.
-BUCKET_BYTES = 16 << 20
-BUCKET_BLOCKS = 50_000
+BUCKET_BYTES = 8 << 20
+BUCKET_BLOCKS = 20_000
 # An anchor with more different blocks than this has them compared string by string, spread over tasks.
 CROWDED = 20_000
 # Frequent strings make poor anchors.  They are looked for in a sample of this size, where one in

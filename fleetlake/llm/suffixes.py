@@ -108,7 +108,7 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, group: np.ndarray, limit:
     seed = 0
     while True:
         order = _merge_sort(PrefixHashes(data, seed), start, group, limit)
-        text = data[start[order][:, None] + np.arange(limit)]
+        text = np.lib.stride_tricks.sliding_window_view(data, limit)[start[order]] if len(order) else np.empty((0, limit))
         same_group = group[order][1:] == group[order][:-1]
         differs = text[1:] != text[:-1]
         where = differs.argmax(1)
