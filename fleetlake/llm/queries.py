@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, embeddings, html, likelihood, mixing, neardup, personal, quality, repeats, shards, urls
+from fleetlake.llm import (
+    bpe,
+    embeddings,
+    html,
+    likelihood,
+    mixing,
+    neardup,
+    personal,
+    quality,
+    repeats,
+    shards,
+    urls,
+    whitening,
+)
 
 SHARDS = 40
 # Documents are near duplicates when their shingle sets share this part of their union.
@@ -77,3 +90,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses to documents of smaller ids, and a digest of what remains."""
     kept = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding vector on the 16 leading components of their covariance."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
