@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.suffixes import PrefixHashes, sort_suffixes
-from fleetlake.llm.text import Slice, slices
+from fleetlake.llm.text import Slice, mix, slices
 from fleetlake.session import work_dir
 
 SLICE_BYTES = 2 << 20
@@ -219,13 +219,19 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     blocks = _unpack(table, CUT)
     data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
     count = blocks["count"].astype(np.int64)
-    ends = np.cumsum(count + length - 1)
+    size = np.cumsum(count + length - 1)
     block = np.repeat(np.arange(len(blocks)), count)
     nth = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
-    start = (ends - count - length + 1)[block] + nth
-    # Equal strings have their anchor in the same place.
-    group = np.unique(blocks["anchor"], return_inverse=True)[1][block] * (length + 1) + blocks["lead"][block] - nth
-    order, repeats = sort_suffixes(data, start, group, length)
+    start = (size - count - length + 1)[block] + nth
+    # Equal strings have their anchor in the same place, and the same eight bytes at both ends.
+    place = (blocks["lead"][block] - nth).astype(np.uint64)
+    eight = np.lib.stride_tricks.sliding_window_view(data, min(8, length))
+    ends = [np.pad(eight[start + at], ((0, 0), (0, 8 - eight.shape[1]))).view(np.uint64)[:, 0] for at in (0, length - eight.shape[1])]
+    key = mix(mix(mix(blocks["anchor"][block] + place) + ends[0]) + ends[1])
+    _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(size[group] > 1)
+    order, repeats = sort_suffixes(data, start[shared], np.unique(group[shared], return_inverse=True)[1], length)
+    order = shared[order]
     doc = blocks["doc"][block]
     copied = np.zeros(len(block), bool)
     copied[order] = doc[order] > _least_by((np.cumsum(~repeats),), doc[order])
