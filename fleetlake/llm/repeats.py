@@ -219,14 +219,14 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     blocks = _unpack(table, CUT)
     data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
     count = blocks["count"].astype(np.int64)
-    size = np.cumsum(count + length - 1)
+    stop = np.cumsum(count + length - 1)
     block = np.repeat(np.arange(len(blocks)), count)
     nth = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
-    start = (size - count - length + 1)[block] + nth
+    start = (stop - count - length + 1)[block] + nth
     # Equal strings have their anchor in the same place, and the same eight bytes at both ends.
     place = (blocks["lead"][block] - nth).astype(np.uint64)
-    eight = np.lib.stride_tricks.sliding_window_view(data, min(8, length))
-    ends = [np.pad(eight[start + at], ((0, 0), (0, 8 - eight.shape[1]))).view(np.uint64)[:, 0] for at in (0, length - eight.shape[1])]
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
+    ends = [eight[start + at].view(np.uint64)[:, 0] for at in (0, length - 8)]
     key = mix(mix(mix(blocks["anchor"][block] + place) + ends[0]) + ends[1])
     _, group, size = np.unique(key, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(size[group] > 1)
@@ -291,7 +291,7 @@ def remove_repeats(
 
     Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (the runs removed) and ``kept``
     (the remaining bytes; a cut may fall inside a character).  Texts are compared as UTF-8 bytes
-    and never changed while being judged.  A null text is empty, a null id counts as the greatest, and
+    and never changed while being judged; ``length`` is 8 or more.  A null text is empty, a null id counts as the greatest, and
     rows that share an id remove nothing from each other.
     """
     spark = docs.sparkSession
