@@ -58,12 +58,30 @@ def _wide_offset(text: Column) -> Column:
     )
 
 
+def _cut_exponent_form(text: Column) -> Column:
+    """A number with an exponent, cut after 12 fraction digits.
+
+    Its digits up to that place are kept, zeros filling any that are missing, and the point set anew.
+    """
+    part = lambda pattern: F.regexp_extract(text, pattern, 1)
+    whole, exponent = part(r"^[+-]?(\d*)"), part(r"[eE]([+-]?\d+)\z")
+    far = F.when(exponent.startswith("-"), F.lit(-1000000)).otherwise(F.lit(1000000))
+    exponent = F.greatest(F.coalesce(exponent.try_cast("int"), far), F.lit(-1000000))
+    # More digits than this can't name an instant, and zero stays zero.
+    kept = F.least(F.length(whole).cast("long") + exponent + F.lit(12), F.lit(1000))
+    digits = F.rpad(F.concat(whole, part(r"\.(\d*)")), F.greatest(kept, F.lit(0)).cast("int"), "0")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.lit("0"), digits, F.lit("e-12"))
+
+
 def epoch_number(text: Column) -> Column:
     """Epoch text as an exact decimal, cut after 12 fraction digits (null when it is no number).
 
-    Plain digits are cut as text, because the decimal cast would round them.
+    Digits are cut as text, because the decimal cast would round them.
     """
-    cut = F.regexp_replace(text, r"^([+-]?\d*\.\d{12})\d+\z", "$1")
+    cut = F.when(text.rlike("[eE]"), _cut_exponent_form(text)).otherwise(
+        F.regexp_replace(text, r"^([+-]?\d*\.\d{12})\d+\z", "$1")
+    )
     return F.when(text.rlike(DECIMAL_NUMBER), cut.try_cast("decimal(38,12)"))
 
 

@@ -7,6 +7,13 @@ from fleetlake.operators.audit import (
     resent_batches,
     summary_drift,
 )
+from fleetlake.operators.devices import (
+    device_outages,
+    latest_readings,
+    reading_history,
+    time_weighted_means,
+    unusual_days,
+)
 from fleetlake.operators.merge import (
     merge_actions,
     merge_insert,
@@ -49,6 +56,7 @@ __all__ = [
     "day_summary",
     "device_activity",
     "device_figures",
+    "device_outages",
     "filter_day",
     "filter_days",
     "filter_non_negative",
@@ -56,18 +64,22 @@ __all__ = [
     "ingest_receipts",
     "ingest_status_by_day",
     "late_readings_by_day",
+    "latest_readings",
     "merge_actions",
     "merge_insert",
     "merge_match",
     "merge_update",
     "merge_upsert",
     "project_readings",
+    "reading_history",
     "reject_empty_batches",
     "reject_invalid_batches",
     "rejection_details",
     "resent_batches",
     "stamp_processed_at",
     "summary_drift",
+    "time_weighted_means",
     "to_utc",
+    "unusual_days",
     "validate_readings",
 ]

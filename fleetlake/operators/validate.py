@@ -245,6 +245,11 @@ def flatten_batches(checked: DataFrame) -> DataFrame:
     return assign_arrival_day(project_readings(readings))
 
 
+def receipt_key(prefix: str) -> Column:
+    """The lake object that an accepted payload is acknowledged under; null for others."""
+    return F.when(F.col("status") == OK, batch_key(prefix, F.col("received_at"), F.col("batch_id")))
+
+
 def ingest_receipts(checked: DataFrame, prefix: str = "raw") -> DataFrame:
     """One acknowledgement per payload row: batch_id, status, key, count.
 
@@ -254,9 +259,7 @@ def ingest_receipts(checked: DataFrame, prefix: str = "raw") -> DataFrame:
     return checked.select(
         "batch_id",
         "status",
-        F.when(
-            F.col("status") == OK, batch_key(prefix, F.col("received_at"), F.col("batch_id"))
-        ).alias("key"),
+        receipt_key(prefix).alias("key"),
         "count",
     )
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.operators.validate import check_payloads, flatten_batches, ingest_receipts
+from fleetlake.operators.validate import OK, check_payloads, flatten_batches, ingest_receipts
 from fleetlake.session import use_utc, work_dir
+from fleetlake.sources.files import delete_folder
 from fleetlake.sources.lake import write_raw
 
 
@@ -29,16 +30,19 @@ def ingest_batches(
     succeeds, and returned from there.  A storage error fails the call.
     """
     use_utc(spark)
-    # Keep what both writes need (not the bodies), parsed once for both.
-    checked = (
-        check_payloads(payloads)
-        .select("batch_id", "received_at", "status", "count", "readings")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Bodies are parsed once.  What both writes need is stored aside by columns, so that the
+    # receipts read none of the readings and a lost executor costs no second parse.
+    checked = check_payloads(payloads)
+    accepted = F.transform(
+        F.when(F.col("status") == OK, F.col("readings")), lambda r: F.struct(r["device_id"], r["ts"], r["value"])
     )
+    aside = work_dir(spark, "checked")
+    checked.select("batch_id", "received_at", "status", "count", accepted.alias("readings")).write.parquet(aside)
     try:
+        checked = spark.read.parquet(aside)
         write_raw(flatten_batches(checked), lake_root, prefix)
         receipts_path = receipts_path or work_dir(spark, "receipts")
         ingest_receipts(checked, prefix).write.mode("append").parquet(receipts_path)
     finally:
-        checked.unpersist()
+        delete_folder(spark, aside)
     return spark.read.parquet(receipts_path)

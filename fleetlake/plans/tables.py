@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from fleetlake import functions as fn
 from fleetlake import operators as ops
-from fleetlake.plans import daily, end_to_end, ingest, schedule
+from fleetlake.plans import daily, end_to_end, ingest, recovery, repair, schedule
 from fleetlake import schemas
-from fleetlake.session import checkpoint_root, use_utc, work_dir
-from fleetlake.sources import lake, summary
+from fleetlake.session import use_utc, work_dir
+from fleetlake.sources import history, lake, summary
+from fleetlake.sources.files import delete_folder
 
 # Run time stamped on rolled-up rows: just after the tables' last day.
 RUN_TIME = datetime(2024, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -127,6 +128,13 @@ def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_raw(spark, root, *ALL_DAYS, prefix=PREFIX)
 
 
+def recover_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The good readings of rejected payloads, landed in a new lake and read back."""
+    root = work_dir(spark, "lake")
+    recovery.recover_rejected(spark, payloads(spark, tables_dir), root, PREFIX)
+    return lake.scan_raw(spark, root, *ALL_DAYS, prefix=PREFIX)
+
+
 # -- the raw lake -----------------------------------------------------------
 
 def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,6 +176,35 @@ def late_readings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_readings_by_day(readings(spark, tables_dir))
 
 
+# -- devices over time -------------------------------------------------------
+
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's most recent measurement."""
+    return ops.latest_readings(readings(spark, tables_dir))
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each measurement once, stored by the day it was measured and read back."""
+    path = work_dir(spark, "history")
+    history.write_history(ops.reading_history(readings(spark, tables_dir)), path)
+    return history.read_history(spark, path)
+
+
+def device_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of more than a day in which a device measured nothing, up to 2024-07-01."""
+    return ops.device_outages(readings(spark, tables_dir), RUN_TIME)
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's days set against the seven before them."""
+    return ops.unusual_days(readings(spark, tables_dir))
+
+
+def time_weighted_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's mean per measured day, weighted by how long each value held."""
+    return ops.time_weighted_means(readings(spark, tables_dir))
+
+
 # -- rollup and merge -------------------------------------------------------
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,10 +244,19 @@ def merge_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary after upserting the rollup of every day (only those days rewritten)."""
     path = _staged_target(spark, tables_dir)
-    checkpoint_root(spark)
-    source = ops.daily_rollup(readings(spark, tables_dir), RUN_TIME).checkpoint()
+    aside = work_dir(spark, "rollup")
+    ops.daily_rollup(readings(spark, tables_dir), RUN_TIME).write.parquet(aside)
+    source = spark.read.parquet(aside)
     days = sorted(r["dt"] for r in source.select("dt").distinct().collect())
     daily.upsert_days(spark, source, path, days)
+    delete_folder(spark, aside)
+    return summary.read_summary(spark, path)
+
+
+def repair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole summary table after its repair by all readings."""
+    path = _staged_target(spark, tables_dir)
+    repair.repair_summary(spark, readings(spark, tables_dir), path, RUN_TIME)
     return summary.read_summary(spark, path)
 
 

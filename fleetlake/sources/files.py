@@ -31,6 +31,21 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the folder above ``target`` is made if missing."""
+    fs, p = _fs(spark, source)
+    goal = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(goal.getParent())
+    if not fs.rename(p, goal):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly under ``folder``."""
+    fs, p = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
 def day_folders(
     spark: SparkSession, base: str, first: date | None = None, last: date | None = None
 ) -> list[tuple[date, str]]:

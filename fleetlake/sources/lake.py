@@ -3,7 +3,8 @@
 Writers only append; files already in the lake are never rewritten.  Readers
 must bound the arrival day, and open only the day folders inside the bounds.
 A streaming writer owns its own root, whose ``_spark_metadata`` log says
-which files are committed; such a root is read through its log.
+which files are committed; such a root is read through its log.  It holds the
+readings and the receipts of each payload as two outputs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Parsed as the first element of an array that a fixed second one closes, a
 # line holds exactly one object: more values or text after it change the array.
 CLOSING = ',{"closes":true}]'
+# The outputs of a streaming writer.
+LINES, RECEIPTS = "lines", "receipts"
 
 
 def write_raw(
@@ -121,6 +124,8 @@ def _read_root(spark, base, first, last, infer: bool) -> DataFrame | None:
     lines = reader.text(folders)
     if "dt" not in lines.columns:  # the day folders hold no files
         return None
+    if "output" in lines.columns:
+        lines = lines.where(F.col("output") == LINES)
     return _parse(lines.where(F.col("dt").between(F.lit(first), F.lit(last))), schema)
 
 

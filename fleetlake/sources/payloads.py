@@ -13,7 +13,8 @@ def read_payloads(spark: SparkSession, folder: str, suffix: str = ".json") -> Da
 
     ``batch_id`` is the file name without its ending, ``received_at`` the
     file's modification time (as precise as the store keeps it) and ``body``
-    the whole file decoded as UTF-8, byte for byte.  Nothing is parsed here.
+    the whole file decoded as UTF-8, byte for byte.  Bytes that are no UTF-8, as in an
+    upload cut inside a character, become replacement characters.  Nothing is parsed here.
     Files are read whole by the binary file source, which packs many small
     files into each task.  That source skips empty files, so they are found
     by their length in the folder listing and added as empty bodies.
@@ -23,7 +24,7 @@ def read_payloads(spark: SparkSession, folder: str, suffix: str = ".json") -> Da
     bodies = files.select(
         F.regexp_extract(F.col("path"), stem, 1).alias("batch_id"),
         F.col("modificationTime").cast("timestamp").alias("received_at"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
     empty = empty_files(spark, folder, suffix)
     if not empty:

@@ -32,6 +32,11 @@ def write_daily(summary: DataFrame, path: str) -> None:
     )
 
 
+def clear_day(spark: SparkSession, path: str, day: date) -> None:
+    """Overwrite a day of the table with no rows."""
+    spark.createDataFrame([], SUMMARY).drop("dt").write.mode("overwrite").parquet(f"{path.rstrip('/')}/dt={day}")
+
+
 def read_summary(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
     """The summary table, or only the given days' partitions; empty when missing."""
     if not exists(spark, path):

@@ -1,5 +1,6 @@
 """Structured Streaming jobs."""
 
-from fleetlake.streaming.ingest_stream import IngestStream, ingest_stream
+from fleetlake.streaming.hourly import hourly_metrics_stream, read_hourly
+from fleetlake.streaming.ingest_stream import ingest_stream, read_receipts
 
-__all__ = ["IngestStream", "ingest_stream"]
+__all__ = ["hourly_metrics_stream", "ingest_stream", "read_hourly", "read_receipts"]

@@ -2,80 +2,78 @@
 
 Each payload is handled alone by the batch ingest rules; no state links
 payloads and no watermark applies, because a reading's partition is the day
-its batch arrived, so late readings are never dropped.  The lake writer is a
-file sink that owns its output root: its ``_spark_metadata`` log and the
-checkpoint make a restart neither lose nor repeat a payload.  Scans of the
-lake read the stream's root beside the batch root (``scan_raw`` takes both).
-Receipts go to a second file sink with its own checkpoint.
+its batch arrived, so late readings are never dropped.
+
+A micro-batch parses each body once and writes readings and receipts through one
+file sink, as two outputs under the same root.  The sink's log makes all files of a
+micro-batch visible at once, so no payload is acknowledged before its readings
+have landed, and a stop at any moment loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.json_lines import json_line
-from fleetlake.operators.validate import check_payloads, flatten_batches, ingest_receipts
+from fleetlake.functions.timestamps import arrival_date
+from fleetlake.operators.validate import OK, check_payloads, receipt_key
 from fleetlake.session import use_utc
+from fleetlake.sources.files import exists
+from fleetlake.sources.lake import LINES, RECEIPTS
 
+RECEIPT = "batch_id STRING, status STRING, key STRING, count BIGINT"
 
-@dataclass
-class IngestStream:
-    """The two running queries of a streaming ingest."""
-
-    lake: StreamingQuery
-    receipts: StreamingQuery
 
-    def process_all_available(self) -> None:
-        self.lake.processAllAvailable()
-        self.receipts.processAllAvailable()
-
-    def await_termination(self) -> None:
-        self.lake.awaitTermination()
-        self.receipts.awaitTermination()
-
-    def stop(self) -> None:
-        self.lake.stop()
-        self.receipts.stop()
+def _landed_lines(payloads: DataFrame, prefix: str) -> DataFrame:
+    """The text lines that payloads leave behind: one receipt each, and the readings of accepted ones."""
+    checked = check_payloads(payloads)
+    receipt = F.struct("batch_id", "status", receipt_key(prefix).alias("key"), "count")
+    accepted = F.when(F.col("status") == OK, F.col("readings")).otherwise(F.array())
+    # The null element after the readings stands for the receipt.
+    elements = checked.select("received_at", F.to_json(receipt).alias("receipt"), F.explode(F.array_append(accepted, F.lit(None))).alias("r"))
+    is_receipt = F.col("r").isNull()
+    return elements.select(
+        F.when(is_receipt, F.lit(RECEIPTS)).otherwise(F.lit(LINES)).alias("output"),
+        arrival_date(F.col("received_at")).alias("dt"),
+        F.when(is_receipt, F.col("receipt")).otherwise(json_line(F.col("r.device_id"), F.col("r.ts"), F.col("r.value"))).alias("value"),
+    )
 
 
 def ingest_stream(
     payload_stream: DataFrame,
     lake_root: str,
     checkpoint: str,
-    receipts_path: str,
     prefix: str = "raw",
     trigger: dict | None = None,
-) -> IngestStream:
-    """Start landing a stream of payload rows under ``<lake_root>/<prefix>/dt=<day>/``.
+) -> StreamingQuery:
+    """Start landing a stream of payload rows under ``<lake_root>/<prefix>``, partitioned by day.
 
     ``payload_stream`` is a streaming DataFrame with batch_id, received_at and
     body.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}``); by default micro-batches run back to back.
+    The stream must own the folder.  ``scan_raw`` reads its readings, ``read_receipts`` its receipts.
     """
     use_utc(payload_stream.sparkSession)
-    checked = check_payloads(payload_stream)
-    lines = flatten_batches(checked).select(
-        "dt", json_line(F.col("device_id"), F.col("ts"), F.col("value")).alias("value")
-    )
-    lake_writer = (
-        lines.writeStream.format("text")
-        .partitionBy("dt")
+    writer = (
+        _landed_lines(payload_stream, prefix)
+        .writeStream.format("text")
+        .partitionBy("output", "dt")
         .option("path", f"{lake_root.rstrip('/')}/{prefix}")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/lake")
-        .outputMode("append")
-    )
-    receipts_writer = (
-        ingest_receipts(checked, prefix)
-        .writeStream.format("parquet")
-        .option("path", receipts_path)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/receipts")
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    if trigger:
-        lake_writer = lake_writer.trigger(**trigger)
-        receipts_writer = receipts_writer.trigger(**trigger)
-    return IngestStream(lake_writer.start(), receipts_writer.start())
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_receipts(spark: SparkSession, lake_root: str, prefix: str = "raw") -> DataFrame:
+    """The receipts of all payloads that a stream has landed: batch_id, status, key, count."""
+    path = f"{lake_root.rstrip('/')}/{prefix}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], RECEIPT)
+    lines = spark.read.text(path)
+    if "output" not in lines.columns:  # no micro-batch has ended yet
+        return spark.createDataFrame([], RECEIPT)
+    receipts = lines.where(F.col("output") == RECEIPTS)
+    return receipts.select(F.from_json("value", RECEIPT).alias("receipt")).select("receipt.*")
