@@ -22,16 +22,19 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.text import Slice, Words, fingerprints, slices, words
 from fleetlake.session import work_dir
+from fleetlake.sources.files import delete_folder
 
 # Words with a class of their own, as a multiple of the root of the number of different words.
-OWN_CLASSES = 4
+OWN_CLASSES = 1
 SHAPES = 64
 REACH = (-2, -1, 1, 2)
-HIDDEN = 24
+HIDDEN = 8
 # Training predicts every word, so many in a step.
-STEP_WORDS = 1024
-RATE = 0.1
-SCORED_WORDS = 8192
+STEP_WORDS = 8192
+RATE = 0.2
+SCORED_WORDS = 4096
+# Levels of the tree of classes that are handled as one matrix.
+NEAR_ROOT = 7
 # Bytes of text whose words are looked up together: a word that recurs there is looked up once.
 LOOKED_UP_BYTES = 1 << 22
 
@@ -49,6 +52,17 @@ def _byte_kinds() -> np.ndarray:
 BYTE_KINDS = _byte_kinds()
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**24, mostly small ones, compressed byte by byte of their value."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 3 * count, "zstd"), np.uint8).reshape(3, count).astype(np.int32)
+    return planes[0] | planes[1] << 8 | planes[2] << 16
+
+
 def shapes(part: Slice, found: Words) -> np.ndarray:
     """The shape of each word, from 0: length in four steps, and kinds of its first and last byte."""
     steps = np.searchsorted([3, 6, 10], found.end - found.start, "left")
@@ -63,10 +77,13 @@ def pack(docs: DataFrame, key: str, text: str) -> DataFrame:
             for part in slices(batch.column(1), LOOKED_UP_BYTES):
                 found = words(part)
                 marks, first, place, n = np.unique(fingerprints(part, found), return_index=True, return_inverse=True, return_counts=True)
+                # Frequent words come first, so that most places are small numbers.
+                order = np.argsort(-n, kind="stable")
+                marks, first, n, place = marks[order], first[order], n[order], np.argsort(order)[place]
                 row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.record_batch([
                     row(batch.column(0).slice(part.first, len(part))), row(pa.array(found.counts)),
-                    pa.array([place.astype(np.int32).tobytes()], pa.binary()), row(pa.array(marks.view(np.int64))),
+                    pa.array([squeeze(place)], pa.binary()), row(pa.array(marks.view(np.int64))),
                     row(pa.array(shapes(part, found)[first].astype(np.int32))), row(pa.array(n)),
                 ], ["keys", "n_words", "places", "words", "shapes", "n"])
 
@@ -136,21 +153,21 @@ def classify_texts(packed: DataFrame, found: DataFrame, counts: DataFrame, known
         for batch in batches:
             marks, shape, n = (column.to_numpy() for column in batch.columns)
             classes = known.classify(marks, shape, n)
-            yield pa.record_batch([batch.column(0), classes.astype(np.int32), np.log(n / known.totals[classes])], ["word", "class", "share"])
+            yield pa.record_batch([batch.column(0), classes.astype(np.int32), np.log(n / known.totals[classes]).astype(np.float32)], ["word", "class", "share"])
 
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         place = table["place"].to_numpy()
         classes, share = np.empty(len(place), np.int32), np.empty(len(place))
         classes[place], share[place] = table["class"].to_numpy(), table["share"].to_numpy()
-        places = np.frombuffer(texts["places"][0].as_py(), np.int32)
         n_words = texts["n_words"][0].values.to_numpy()
+        places = unsqueeze(texts["places"][0].as_py(), n_words.sum())
         sums = np.concatenate([[0], np.cumsum(share[places])])[np.concatenate([[0], np.cumsum(n_words)])]
         return pa.table({
             "keys": texts["keys"], "n_words": texts["n_words"], "share": pa.array([np.diff(sums)], pa.list_(pa.float64())),
             "classes": pa.array([classes[places].tobytes()], pa.binary()),
         })
 
-    of_word = counts.select("word", "shape", "n").mapInArrow(classify, "word long, class int, share double")
+    of_word = counts.select("word", "shape", "n").mapInArrow(classify, "word long, class int, share float")
     looked_up = found.select("slice", "place", "word").join(of_word, "word").select("slice", "place", "class", "share")
     texts = packed.select("slice", "keys", "n_words", "places").groupBy("slice")
     return texts.cogroup(looked_up.groupBy("slice")).applyInArrow(run, f"keys array<{kind}>, n_words array<long>, share array<double>, classes binary")
@@ -168,6 +185,7 @@ class Network:
         self.outside = len(totals)
         self.depth = max(1, int(len(totals) - 1).bit_length())
         self.leaves = 1 << self.depth
+        self.deep = max(0, self.depth - NEAR_ROOT)  # levels whose nodes are looked up
         below = np.zeros(2 * self.leaves)
         below[self.leaves : self.leaves + len(totals)] = totals
         for node in range(self.leaves - 1, 0, -1):
@@ -180,36 +198,56 @@ class Network:
         self.weights[: self.nodes_from] = np.random.default_rng(seed).standard_normal((self.nodes_from, HIDDEN)) * 0.3
 
     def _forward(self, around: np.ndarray, middle: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows used, the hidden layer, the nodes' weights, the turns taken and how they were foreseen."""
+        """The rows used, the hidden layer, the nodes, the turns taken there and how they were foreseen.
+
+        Everyone passes the nodes near the root, so their scores are a matrix product; those of the
+        deeper ones are looked up for each word.
+        """
         rows = around + (np.arange(len(REACH)) * (self.outside + 1))[:, None]
         hidden = np.tanh(self.weights[rows].sum(axis=0))
         path = (middle + self.leaves)[:, None] >> np.arange(self.depth + 1)
         nodes, right = path[:, 1:], path[:, :-1] & 1
-        towards = self.weights[self.nodes_from + nodes]
-        scores = np.matmul(towards, hidden[:, :, None])[:, :, 0] + self.usual[nodes]
+        scores = self.usual[nodes]
+        scores[:, self.deep :] += np.take_along_axis(hidden @ self.near_root.T, nodes[:, self.deep :], axis=1)
+        towards = self.weights[self.nodes_from + nodes[:, : self.deep]]
+        scores[:, : self.deep] += np.einsum("ndh,nh->nd", towards, hidden)
         return rows, hidden, nodes, towards, right, scores
 
+    @property
+    def near_root(self) -> np.ndarray:
+        return self.weights[self.nodes_from :][: 1 << (self.depth - self.deep)]
+
     def log_probability(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """Of each middle class given those around it (one row per place in REACH)."""
         *_, right, scores = self._forward(around, middle)
-        return -np.logaddexp(0, np.where(right, -scores, scores)).sum(axis=1, dtype=float)
+        # No turn is held to be less likely than e ** -20, so the product can't vanish.
+        turns = 1 / (1 + np.exp(np.minimum(np.where(right, -scores, scores), 20)))
+        return np.log(np.prod(turns, axis=1, dtype=float))
 
-    def learn(self, around: np.ndarray, middle: np.ndarray, seen: np.ndarray, uses: np.ndarray) -> None:
-        """One step of Adagrad on the rows used; ``seen`` holds the squares of earlier slopes."""
+    def slopes(self, around: np.ndarray, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the summed loss changes with each weight, and how often each row of them was used."""
         rows, hidden, nodes, towards, right, scores = self._forward(around, middle)
         slope = 1 / (1 + np.exp(-scores)) - right.astype(np.float32)
-        back = np.matmul(slope[:, None, :], towards)[:, 0] * (1 - hidden**2)
-        for used, grad in (
-            (rows.ravel(), lambda at: back[at % len(middle)]),
-            (self.nodes_from + nodes.ravel(), lambda at: hidden[at // self.depth] * slope.ravel()[at, None]),
-        ):
-            order = np.argsort(used, kind="stable")
-            first = np.flatnonzero(np.diff(used[order], prepend=-1))
-            row = used[order[first]]
-            total = np.add.reduceat(grad(order), first, axis=0)
-            seen[row] += total**2
-            uses[row] += np.diff(first, append=len(order))
-            self.weights[row] -= RATE * total / np.sqrt(seen[row])
+        near = np.zeros((len(middle), len(self.near_root)), np.float32)
+        np.put_along_axis(near, nodes[:, self.deep :], slope[:, self.deep :], axis=1)
+        back = near @ self.near_root + np.einsum("nd,ndh->nh", slope[:, : self.deep], towards)
+        back *= 1 - hidden**2
+        below = slope[:, : self.deep, None] * hidden[:, None, :]
+        used = np.concatenate([rows.ravel(), self.nodes_from + nodes[:, : self.deep].ravel()])
+        grads = np.concatenate([np.broadcast_to(back, (len(REACH), *back.shape)).reshape(-1, HIDDEN), below.reshape(-1, HIDDEN)])
+        place = (used * HIDDEN)[:, None] + np.arange(HIDDEN)
+        total = np.bincount(place.ravel(), grads.ravel(), self.weights.size).reshape(self.weights.shape).astype(np.float32)
+        total[self.nodes_from :][: len(near.T)] += near.T @ hidden
+        uses = np.bincount(used, minlength=len(self.weights))
+        uses[self.nodes_from :] += np.bincount(nodes[:, self.deep :].ravel(), minlength=self.leaves)
+        return total, uses
+
+    def learn(self, around: np.ndarray, middle: np.ndarray, seen: np.ndarray, uses: np.ndarray) -> None:
+        """One step of Adagrad; ``seen`` holds the squares of earlier slopes."""
+        total, used = self.slopes(around, middle)
+        seen += total**2
+        uses += used
+        self.weights -= RATE * total / np.sqrt(seen)
 
 
 def surroundings(classes: np.ndarray, text: np.ndarray, outside: int) -> np.ndarray:
@@ -260,16 +298,19 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     kind = docs.schema[key].dataType.simpleString()
 
-    def stored(rows: DataFrame) -> DataFrame:
-        path = work_dir(spark, "likelihood")
-        rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
+    paths = {name: work_dir(spark, f"likelihood-{name}") for name in ("packed", "counts", "coded")}
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(paths[name], compression="zstd")
+        return spark.read.schema(rows.schema).parquet(paths[name])
 
-    packed = stored(pack(docs, key, text))
+    packed = stored(pack(docs, key, text), "packed")
     found = slice_words(packed)
-    counts = stored(count_words(found))
+    counts = stored(count_words(found), "counts")
     known = vocabulary(counts)
-    coded = stored(classify_texts(packed, found, counts, known, kind))
+    coded = stored(classify_texts(packed, found, counts, known, kind), "coded")
+    for name in ("packed", "counts"):
+        delete_folder(spark, paths[name])
     network = train(coded, known.totals)
     names = [key, "n_words", "log_likelihood", "mean_log_likelihood"]
 
