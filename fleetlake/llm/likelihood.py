@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,11 @@ SHAPES = 64
 REACH = (-2, -1, 1, 2)
 HIDDEN = 8
 # Training predicts every word, so many in a step.
-STEP_WORDS = 8192
+STEP_WORDS = 4096
 RATE = 0.2
 SCORED_WORDS = 4096
 # Levels of the tree of classes that are handled as one matrix.
-NEAR_ROOT = 7
+NEAR_ROOT = 5
 # Bytes of text whose words are looked up together: a word that recurs there is looked up once.
 LOOKED_UP_BYTES = 1 << 22
 
@@ -76,15 +77,19 @@ def pack(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             for part in slices(batch.column(1), LOOKED_UP_BYTES):
                 found = words(part)
-                marks, first, place, n = np.unique(fingerprints(part, found), return_index=True, return_inverse=True, return_counts=True)
+                place, marks = pd.factorize(fingerprints(part, found).view(np.int64))
+                n = np.bincount(place, minlength=len(marks))
+                shape = np.empty(len(marks), np.int32)
+                shape[place] = shapes(part, found)
                 # Frequent words come first, so that most places are small numbers.
                 order = np.argsort(-n, kind="stable")
-                marks, first, n, place = marks[order], first[order], n[order], np.argsort(order)[place]
+                new_place = np.empty(len(order), np.int32)
+                new_place[order] = np.arange(len(order))
                 row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.record_batch([
                     row(batch.column(0).slice(part.first, len(part))), row(pa.array(found.counts)),
-                    pa.array([squeeze(place)], pa.binary()), row(pa.array(marks.view(np.int64))),
-                    row(pa.array(shapes(part, found)[first].astype(np.int32))), row(pa.array(n)),
+                    pa.array([squeeze(new_place[place])], pa.binary()), row(pa.array(marks[order])),
+                    row(pa.array(shape[order])), row(pa.array(n[order])),
                 ], ["keys", "n_words", "places", "words", "shapes", "n"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -232,9 +237,11 @@ class Network:
         np.put_along_axis(near, nodes[:, self.deep :], slope[:, self.deep :], axis=1)
         back = near @ self.near_root + np.einsum("nd,ndh->nh", slope[:, : self.deep], towards)
         back *= 1 - hidden**2
-        below = slope[:, : self.deep, None] * hidden[:, None, :]
         used = np.concatenate([rows.ravel(), self.nodes_from + nodes[:, : self.deep].ravel()])
-        grads = np.concatenate([np.broadcast_to(back, (len(REACH), *back.shape)).reshape(-1, HIDDEN), below.reshape(-1, HIDDEN)])
+        grads = np.empty((len(used), HIDDEN))
+        grads[: rows.size].reshape(*rows.shape, HIDDEN)[:] = back
+        below = grads[rows.size :].reshape(len(middle), self.deep, HIDDEN)
+        np.multiply(slope[:, : self.deep, None], hidden[:, None, :], out=below)
         place = (used * HIDDEN)[:, None] + np.arange(HIDDEN)
         total = np.bincount(place.ravel(), grads.ravel(), self.weights.size).reshape(self.weights.shape).astype(np.float32)
         total[self.nodes_from :][: len(near.T)] += near.T @ hidden
@@ -275,10 +282,11 @@ def train(coded: DataFrame, totals: np.ndarray) -> Network:
         for batch in batches:
             for k in range(batch.num_rows):
                 classes, around, _ = _texts(batch.column(0)[k], batch.column(1)[k], network.outside)
+                around = np.ascontiguousarray(around.T)  # what a step picks out lies together
                 chosen = np.random.default_rng(len(classes)).permutation(len(classes))
                 for first in range(0, len(chosen), STEP_WORDS):
                     step = chosen[first : first + STEP_WORDS]
-                    network.learn(around[:, step], classes[step], seen, uses)
+                    network.learn(around[step].T, classes[step], seen, uses)
         used = np.flatnonzero(uses)
         weighted = network.weights[used].astype(float) * uses[used, None]
         yield pa.record_batch([used.astype(np.int32), uses[used], *weighted.T.copy()], ["row", "uses", *columns])
