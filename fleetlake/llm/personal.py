@@ -25,12 +25,14 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# A part of an IP address: 0 to 255, with any number of zeros before it.
+OCTET = re.compile(r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 CORE, MARGIN = 256, 16
 WINDOWS = 2048
 # Size of the generated training set, and the tagger's training steps.
-EXAMPLES, EXAMPLE_CHARS, TURNS = 8192, 64, 260
+EXAMPLES, EXAMPLE_CHARS, TURNS = 8192, 64, 600
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -46,7 +48,7 @@ def _valid(kind: int, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if KINDS[kind] == "ip":
         parts = found.split(".")
-        return len(parts) == 4 and all(p.isdigit() and int(p[-999:]) <= 255 for p in parts)
+        return len(parts) == 4 and all(map(OCTET.fullmatch, parts))
     if KINDS[kind] == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return KINDS[kind] != "phone" or 10 <= len(digits) <= 15
@@ -101,11 +103,18 @@ def examples(n: int, size: int = EXAMPLE_CHARS, seed: int = 11) -> tuple[np.ndar
         digits += next(d for d in "0123456789" if luhn(digits + d))
         return draw.choice(("", "-", " ")).join(digits[k : k + 4] for k in range(0, 16, 4))
 
+    def phone() -> str:
+        area, rest = number(3), (number(3), number(4))
+        return draw.choice((
+            f"+{draw.randint(1, 99)} ({area}) {'-'.join(rest)}", f"({area}) {'-'.join(rest)}", f"+{number(2)} {number(3)} {number(6)}",
+            "-".join((area, *rest)),
+        ))
+
     made = (
         lambda: f"{name()}{draw.choice(('', '.', '_'))}{number(draw.randint(0, 2))}@{name()}{number(draw.randint(0, 1))}.{draw.choice(('example.com', 'org', 'net', 'com'))}",
         lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4)),
         card,
-        lambda: draw.choice((f"+{draw.randint(1, 99)} ({number(3)}) {number(3)}-{number(4)}", f"({number(3)}) {number(3)}-{number(4)}", f"+{number(2)} {number(3)} {number(6)}")),
+        phone,
     )
     plain = (
         lambda: number(draw.randint(1, 12)), lambda: number(16), lambda: number(16), lambda: number(16),

@@ -169,3 +169,18 @@ def test_pipeline_passes_each_stage_its_predecessors_documents(docs, spark, tmp_
         rest = stage(spark, rest, str(tmp_path)).checkpoint()
         assert rest.columns == docs.columns and rest.count() > 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == rest.count()
+
+
+def test_pipeline_keeps_rows_without_id_and_one_of_equal_rows(docs, spark):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.keep_one_copy(spark, corpus_pipeline.keep_good(spark, docs, ""), "").limit(3).collect()
+    first, second, third = (row.asDict() for row in kept)
+    rows = [first] * 3 + [second | {"doc_id": None}, third | {"doc_id": first["doc_id"]}]
+    odd = spark.createDataFrame([tuple(row[c] for c in docs.columns) for row in rows], docs.schema)
+    single = corpus_pipeline.keep_one_copy(spark, odd, "")
+    by_id = lambda frame: sorted(str(row["doc_id"]) for row in frame.collect())
+    assert by_id(single) == sorted(["None", str(first["doc_id"]), str(first["doc_id"])])
+    # One source alone is taken whole, each row once.
+    assert by_id(corpus_pipeline.mix(spark, odd.withColumn("source", F.lit("x")), "")) == by_id(odd)
+    assert by_id(corpus_pipeline.redact(spark, odd, "")) == by_id(odd)

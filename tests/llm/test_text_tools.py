@@ -103,3 +103,24 @@ def test_wrappers_around_the_whole_page_keep_its_text():
             assert html.main_text(page.format(f"<p>{long}</p><p>{long}</p><label>Name</label>"), tree) == f"{long} {long}"
     comments = f"<main><p>{long}</p></main><div id=comments><article><p>{long}</p></article></div>"
     assert html.main_text(comments, tree) == long
+
+
+def test_numbers_in_other_scripts_are_no_addresses():
+    """Superscripts and digits of other scripts, in random and in fixed texts made up for this test."""
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("0123456789. ²³٣+-", k=80)) for _ in range(500)]
+    texts += ["1.2.3.²", "٣.1.2.3", "1.2.3.4²", ".".join(["1", "2", "3", "9" * 1200 + "1"]), "1.2.3." + "0" * 1200 + "7"]
+    tagger = personal.train_tagger()
+    found = [(known, more) for part in text.slices(pa.array(texts)) for _, known, more in personal.find_spans(part, tagger)]
+    ips = [[span for span in known if span[1] == 1] for known, _ in found[-5:]]
+    assert ips == [[], [], [(0, 1, 7)], [], [(0, 1, 1207)]]
+
+
+def test_tagger_finds_numbers_without_country_code():
+    texts = [f"Call {n} after noon." for n in ("555-123-4567", "212-867-5309", "(555) 010-2233")]  # made up
+    texts += ["On 2024-05-17 it cost 1.234 or 12-34.", "See pages 100-200 and 3000."]
+    tagger = personal.train_tagger()
+    more = [more for part in text.slices(pa.array(texts)) for *_, more in personal.find_spans(part, tagger)]
+    assert [[(whole[a:b], kind) for a, kind, b in spans] for whole, spans in zip(texts, more)] == [
+        [("555-123-4567", 3)], [("212-867-5309", 3)], [("(555) 010-2233", 3)], [], [],
+    ]
