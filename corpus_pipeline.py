@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
 passes on; the last returns their token ids.  Each result is stored before the next
 stage reads it, so a lost executor costs at most one stage's work.
+
+Rows are told apart by a fingerprint of all their columns, not by their id.  Documents without an id, or
+that share one, are therefore handled like any others.  Rows equal in every column are one document,
+of which one row is left once near duplicates are removed.
 """
 
 from __future__ import annotations
@@ -14,16 +18,28 @@ from fleetlake.llm import bpe, mixing, neardup, personal, quality
 from fleetlake.session import work_dir
 
 
+ROW = "_row"
+
+
+def marked(docs: DataFrame) -> DataFrame:
+    """The documents with each row's fingerprint, which tells a null from a missing column beside it."""
+    return docs.withColumn(ROW, F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns]))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that the quality rules reject."""
-    kept = quality.judge_quality(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = marked(docs)
+    kept = quality.judge_quality(rows, ROW).filter("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = neardup.group_near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    rows = marked(docs)
+    groups = neardup.group_near_duplicates(rows, key=ROW).select(ROW, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first[ROW].alias(ROW)).select(ROW)
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,9 +50,10 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, which may be never."""
-    times = mixing.mix_documents(docs).filter("times > 0").select("doc_id", "times")
-    repeated = docs.join(times, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select(docs.columns)
+    rows = marked(docs)
+    times = mixing.mix_documents(rows, key=ROW).filter("times > 0").groupBy(ROW).agg(F.sum("times").cast("int").alias("times"))
+    taken = rows.dropDuplicates([ROW]).join(times, ROW)
+    return taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
