@@ -180,7 +180,7 @@ def test_pipeline_keeps_rows_without_id_and_one_of_equal_rows(docs, spark):
     odd = spark.createDataFrame([tuple(row[c] for c in docs.columns) for row in rows], docs.schema)
     single = corpus_pipeline.keep_one_copy(spark, odd, "")
     by_id = lambda frame: sorted(str(row["doc_id"]) for row in frame.collect())
-    assert by_id(single) == sorted(["None", str(first["doc_id"]), str(first["doc_id"])])
+    assert by_id(single) == sorted(["None", str(first["doc_id"])])  # rows that share an id are one document
     # One source alone is taken whole, each row once.
     assert by_id(corpus_pipeline.mix(spark, odd.withColumn("source", F.lit("x")), "")) == by_id(odd)
     assert by_id(corpus_pipeline.redact(spark, odd, "")) == by_id(odd)
