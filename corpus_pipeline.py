@@ -4,9 +4,8 @@ Every stage takes ``(spark, docs, tables_dir)`` and returns the documents that i
 passes on; the last returns their token ids.  Each result is stored before the next
 stage reads it, so a lost executor costs at most one stage's work.
 
-Rows are told apart by a fingerprint of all their columns, not by their id.  Documents without an id, or
-that share one, are therefore handled like any others.  Rows equal in every column are one document,
-of which one row is left once near duplicates are removed.
+Quality rules and mixing tell rows apart by a fingerprint of all their columns, so that documents
+without an id, or that share one, are handled like any others.  Removing near duplicates leaves one row for each id.
 """
 
 from __future__ import annotations
@@ -34,12 +33,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    rows = marked(docs)
-    groups = neardup.group_near_duplicates(rows, key=ROW).select(ROW, "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
-    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first[ROW].alias(ROW)).select(ROW)
-    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id count as one document.  Those without an id can't be grouped and all stay.
+    """
+    kept = neardup.group_near_duplicates(docs).filter("kept").select("doc_id")
+    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return single.union(docs.filter("doc_id is null"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
