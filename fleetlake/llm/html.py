@@ -168,6 +168,15 @@ LABELLED = (
     ((40, 0.0, 6, 0.0, 55, 0.0, 0), 1), ((55, 0.02, 40, 0.0, 30, 0.0, 0), 1), ((30, 0.1, 55, 0.02, 3, 1.0, 0), 1),
     ((8, 0.0, 2, 1.0, 40, 0.0, 0), 1), ((5, 0.0, 50, 0.0, 45, 0.0, 0), 1), ((12, 0.0, 38, 0.0, 41, 0.1, 0), 1),
     ((24, 0.2, 3, 1.0, 60, 0.0, 0), 1), ((90, 0.05, 0, 0.0, 0, 0.0, 0), 1), ((18, 0.0, 0, 0.0, 0, 0.0, 0), 1),
+    # Headings and short lines there belong to the text beside them, and a short page is all text.
+    ((4, 0.0, 0, 0.0, 30, 0.0, 0), 1), ((1, 0.0, 40, 0.0, 30, 0.0, 0), 1), ((1, 0.0, 8, 0.0, 12, 0.0, 0), 1),
+    ((3, 0.0, 5, 0.0, 4, 0.0, 0), 1), ((2, 0.0, 30, 0.0, 0, 0.0, 0), 1), ((1, 0.0, 0, 0.0, 0, 0.0, 0), 1),
+    ((5, 0.0, 0, 0.0, 3, 0.0, 0), 1), ((3, 0.0, 5, 0.0, 0, 0.0, 0), 1), ((3, 0.0, 2, 1.0, 5, 0.0, 0), 1),
+    ((6, 0.0, 40, 0.0, 3, 1.0, 0), 1), ((2, 0.0, 1, 1.0, 60, 0.1, 0), 1), ((9, 0.4, 40, 0.0, 35, 0.0, 0), 1),
+    ((6, 0.0, 1, 1.0, 2, 0.0, 0), 1), ((2, 0.0, 6, 0.0, 1, 1.0, 0), 1), ((1, 0.0, 25, 0.1, 2, 1.0, 0), 1),
+    # Lone words among menus, and the menus.
+    ((1, 0.0, 1, 1.0, 1, 1.0, 0), 0), ((2, 0.0, 3, 1.0, 1, 1.0, 0), 0), ((5, 0.0, 1, 1.0, 4, 0.9, 0), 0),
+    ((3, 0.0, 1, 1.0, 0, 0.0, 0), 0), ((1, 1.0, 8, 0.0, 1, 1.0, 0), 0), ((2, 1.0, 1, 1.0, 30, 0.0, 0), 0),
     ((1, 1.0, 0, 0.0, 2, 1.0, 0), 0), ((2, 1.0, 1, 1.0, 1, 1.0, 0), 0), ((3, 1.0, 30, 0.1, 4, 1.0, 0), 0),
     ((14, 0.9, 2, 1.0, 40, 0.0, 0), 0), ((35, 0.8, 20, 0.9, 9, 1.0, 0), 0), ((20, 0.7, 60, 0.0, 12, 1.0, 0), 0),
     ((4, 0.0, 3, 1.0, 2, 1.0, 0), 0), ((7, 0.0, 4, 1.0, 0, 0.0, 0), 0), ((3, 0.0, 2, 1.0, 5, 0.5, 0), 0),
@@ -176,7 +185,7 @@ LABELLED = (
 Tree = int | tuple[int, float, "Tree", "Tree"]
 
 
-def grow(rows: list[tuple[Features, int]], depth: int = 6) -> Tree:
+def grow(rows: list[tuple[Features, int]], depth: int = 8) -> Tree:
     """A decision tree that splits off the purest halves first; ties keep the text."""
     kept = sum(label for _, label in rows)
     if not depth or kept in (0, len(rows)):

@@ -92,6 +92,16 @@ def test_regions_decide_before_words_and_links():
         assert html.is_text(tree, (*row, 1.0)) and not html.is_text(tree, (*row, -1.0))
 
 
+def test_neighbours_decide_where_no_region_is_known():
+    tree = html.grow(list(html.LABELLED))
+    menu = "<div><a href=a>Home</a></div><div><a href=b>News</a></div>"
+    long = "This paragraph has more than enough words in it to be told from the labels and buttons around it."
+    assert html.main_text(f"{menu}<h1>A heading</h1><p>{long}</p><p>Yes.</p><p>{long}</p>{menu}", tree) == f"A heading {long} Yes. {long}"
+    assert html.main_text(f"<p>{long}</p>{menu}<p>Yes.</p>{menu}", tree) == long
+    assert html.main_text("<body><p>Hello there.</p></body>", tree) == "Hello there."
+    assert html.main_text(f"{menu}<h1>Notice</h1><p>Closed today.</p>", tree) == "Notice Closed today."
+
+
 def test_wrappers_around_the_whole_page_keep_its_text():
     tree = html.grow(list(html.LABELLED))
     long = "This paragraph has more than enough words in it to be told from the labels and buttons around it."
