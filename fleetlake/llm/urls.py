@@ -53,6 +53,54 @@ WANTED_URLS = (
     "http://st-marys-choir.example.org/",
     "https://www.tibetan-art.example.org/collection/scrolls",
     "http://archive.example.net/texts/1890/letters-from-the-coast",
+    # Ordinary sites with long addresses, digits and many parameters.
+    "https://cinema.example.org/showings?date=2024-05-01&room=3&seat=12&lang=en",
+    "https://www.videos.example.com/watch?v=kQ4w9WxQ&list=PL2201&index=4&t=30",
+    "https://search.example.com/find?q=used+bicycles&page=2&sort=price&area=north",
+    "https://maps.example.org/route?from=51.75&to=52.20&mode=train&day=3",
+    "https://flights.example.net/offers?from=OSL&to=LIS&adults=2&day=2024-07-11&bags=1",
+    "https://www.catalogue.library.example.org/record/b1288431?lang=en&view=full",
+    "http://journals.example.org/article/10.1093/2021/0442/full",
+    "https://data.statistics.example.org/series/2023/q4/table-17?format=csv&region=all&unit=1000",
+    "https://news.example.com/2024/03/18/council-votes-on-new-bridge-after-long-debate",
+    "https://students.faculty.university.example.org/~holm/course/2022/lecture-04.pdf",
+    "https://www.health.example.org/conditions/asthma",
+    "https://clinic.example.net/appointments",
+    "https://www.gazette.example.com/sport/cup-final-report",
+    "https://law.example.org/acts/1998/42/section/29",
+    "https://radio.example.org/programmes/b006qykl/episodes?page=7",
+    "http://www.kitchen-garden.example.com/shop/seeds?colour=red&size=2&pack=50",
+    "https://consult.example.org/results/2020",
+    "https://www.chimneys-and-windmills.example.net/photos/1911",
+    # Ordinary sites with short addresses.
+    "https://bakery.example.com/bonus",
+    "http://live-music.example.org/en/10",
+    "https://tennis.example.com/tables",
+    "http://www.videolessons.example.net/de/8",
+    "https://dentist.example.org/free-parking",
+    "http://weather.example.net/today",
+    "https://rugby.example.com/football?week=12",
+    "http://quiz-night.example.net/",
+    "https://marathon.example.com/results",
+    "http://ski-club.example.org/es/5",
+    "https://piano.example.com/start",
+    "https://farm.example.com/",
+    "http://freesoftware.example.org/new/2",
+    "https://trains.example.net/videos",
+    "http://live-theatre.example.com/en/9",
+    "https://hiking.example.org/top",
+    "http://videos-physics.example.com/de/1",
+    "https://hotel.example.net/room/18",
+    "http://opera.example.com/",
+    "https://adult-education.example.org/fr/31",
+    "http://guides.example.net/city",
+    "https://parents.example.com/meet",
+    "http://flowers.example.net/order-now",
+    "https://bikes.example.com/en/6",
+    "http://online-dictionary.example.com/cart",
+    "http://quick-meals.example.com/apply",
+    "https://museum.example.net/#top",
+    "http://fishing.example.org/",
 )
 # The same for sites to leave out: adult, gambling, drug and link-farm hosts, and tracking
 # addresses, which only length, depth, digits and parameters give away.
@@ -96,20 +144,53 @@ UNWANTED_URLS = (
     "http://t77.example.net/c/99120/41?aff=2209&sub=7&cid=55102",
     "https://px4.example.org/7781?id=90121&src=4&z=11&t=3",
     "http://ads.example.com/banner",
-)
-# What names of unwanted sites are made of.
-UNWANTED_TERMS = (
-    r"\bads?\b|adclick|adult|bets?|bingo|cams?|casino|escort|gambl|hookup|jackpot|link-?farm|loans?|lottery|meds|nude|pills?|"
-    "poker|porn|roulette|sex|singles|slots?|spam|viagra|warez|xxx"
+    "https://goldcasino.example.com/bonus",
+    "http://live-casino.example.org/en/10",
+    "https://poker.example.com/tables",
+    "http://www.videopoker.example.net/de/8",
+    "https://slots.example.org/free-spins",
+    "http://sportbets.example.net/odds/today",
+    "https://bets.example.com/football?week=12",
+    "http://bingo-night.example.net/",
+    "https://lottery.example.com/results-fast",
+    "http://win-lottery.example.org/es/5",
+    "https://www.roulette.example.com/start",
+    "https://porn.example.com/",
+    "http://freeporn.example.org/new/2",
+    "https://sex.example.net/videos",
+    "http://live-sex.example.com/en/9",
+    "https://xxx.example.org/top",
+    "http://videos-xxx.example.com/de/1",
+    "https://cams.example.net/room/18",
+    "http://adult.example.com/",
+    "https://adult-videos.example.org/fr/31",
+    "http://escorts.example.net/city",
+    "https://singles.example.com/meet",
+    "http://pills.example.net/order-now",
+    "https://slimpills.example.com/en/6",
+    "http://online-meds.example.com/cart",
+    "https://genericviagra.example.org/es/12",
+    "http://quick-loans.example.com/apply",
+    "https://loans.example.net/no-questions",
+    "http://warez.example.org/serials",
+    "https://spam.example.com/mail",
+    "http://jackpot.example.com/claim",
+    "https://gambling.example.com/tips",
+    "http://hookup.example.org/en/4",
+    "https://nude.example.net/new",
+    "http://nude-photos.example.com/2",
 )
 
 FEATURES = (
     "url_length", "host_length", "path_length", "host_depth", "path_depth",
-    "digit_ratio", "unwanted_terms", "host_entropy", "n_params", "suffix_unwanted",
+    "digit_ratio", "host_entropy", "n_params", "suffix_unwanted", "unwanted_edges",
 )
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # Weight, in URLs, of the overall share in a suffix's share of unwanted URLs.
 SUFFIX_PRIOR = 10.0
+# The same for the first and last letters of a word in a host, how many letters they are, and
+# the share of unwanted URLs from which they count as a sign.
+EDGE_PRIOR, EDGE_LETTERS, EDGE_SHARE = 1.0, 4, 0.7
 
 
 def host_of(url: Column) -> Column:
@@ -142,28 +223,46 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_distinct(letters), F.lit(0.0), total)
 
 
-def url_features(rows: DataFrame, suffixes: DataFrame, url: str = "url") -> DataFrame:
-    """Add the lexical features of each URL; ``suffixes`` has ``suffix`` and ``suffix_unwanted``.
+def _edges(host: Column) -> Column:
+    """The distinct first and last letters of the words in a host, its top-level suffix left out."""
+    names = F.split(F.regexp_replace(host, r"(^|\.)[^.]*$", ""), "[.-]")
+    first = F.transform(names, lambda n: F.concat(F.left(n, F.lit(EDGE_LETTERS)), F.lit("-")))
+    last = F.transform(names, lambda n: F.concat(F.lit("-"), F.right(n, F.lit(EDGE_LETTERS))))
+    return F.array_distinct(F.concat(first, last))
+
 
-    A suffix that no labelled URL has, and a null URL, count as half unwanted.
+def url_features(rows: DataFrame, suffixes: DataFrame, edges: DataFrame, url: str = "url", label: Column | None = None) -> DataFrame:
+    """Add the lexical features of each URL.
+
+    ``suffixes`` has ``suffix`` and ``suffix_unwanted``, ``edges`` the one row of
+    ``edge_statistics``.  A suffix that no labelled URL has, and a null URL, count as
+    half unwanted.  ``label`` marks rows that ``edges`` was counted on: each is left out
+    of its own statistics, so that the trees see what an unknown URL would show.
     """
     text = F.coalesce(F.col(url), F.lit(""))
     host, path = host_of(F.col(url)), path_of(F.col(url))
     count = lambda c, what: F.regexp_count(c, F.lit(what)).cast("double")
-    made = rows.withColumns({
+    own, once = (F.lit(0.0), 0) if label is None else (label, 1)
+
+    def is_sign(edge: Column) -> Column:
+        seen = F.try_element_at("known_edges", edge)
+        share = (seen["unwanted"] - own + EDGE_PRIOR * 0.5) / (seen["urls"] - once + EDGE_PRIOR)
+        return F.coalesce(share >= EDGE_SHARE, F.lit(False))
+
+    made = rows.withColumn("known_edges", edges.scalar()).withColumns({
         "url_length": F.length(text).cast("double"),
         "host_length": F.length(host).cast("double"),
         "path_length": F.length(path).cast("double"),
         "host_depth": count(host, r"\."),
         "path_depth": count(path, "/"),
         "digit_ratio": count(text, "[0-9]") / F.greatest(F.length(text), F.lit(1)),
-        "unwanted_terms": count(host, UNWANTED_TERMS),
         "host_entropy": _entropy(host),
         "n_params": count(text, "[?&][^=&#]+="),
         "suffix": F.substring_index(host, ".", -1),
+        "unwanted_edges": F.size(F.filter(_edges(host), is_sign)).cast("double"),
     })
     joined = made.join(suffixes, "suffix", "left")
-    return joined.fillna(0.5, ["suffix_unwanted"]).drop("suffix")
+    return joined.fillna(0.5, ["suffix_unwanted"]).drop("suffix", "known_edges")
 
 
 def suffix_statistics(labelled: DataFrame) -> DataFrame:
@@ -173,6 +272,13 @@ def suffix_statistics(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(suffix).agg(share.alias("suffix_unwanted"))
 
 
+def edge_statistics(labelled: DataFrame) -> DataFrame:
+    """One row with a map from the first and last letters of hosts' words to their labelled ``urls`` and how many are ``unwanted``."""
+    seen = labelled.select(F.explode(_edges(host_of(F.col("url")))).alias("edge"), "unwanted")
+    counts = seen.groupBy("edge").agg(F.struct(F.sum("unwanted").alias("unwanted"), F.count("*").alias("urls")).alias("seen"))
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("edge", "seen"))).alias("edges"))
+
+
 def labelled_urls(rows: DataFrame) -> DataFrame:
     """The built-in labelled URLs as a table (``url``, ``unwanted``) in the session of ``rows``."""
     literal = lambda urls, label: [F.struct(F.lit(u).alias("url"), F.lit(label).alias("unwanted")) for u in urls]
@@ -180,10 +286,11 @@ def labelled_urls(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.range(1, numPartitions=1).select(F.inline(table))
 
 
-def train_url_model(labelled: DataFrame, suffixes: DataFrame) -> GBTClassificationModel:
+def train_url_model(labelled: DataFrame, suffixes: DataFrame, edges: DataFrame) -> GBTClassificationModel:
     """Fit boosted trees to labelled URLs (``url``, ``unwanted`` 0 or 1)."""
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(url_features(labelled, suffixes))
-    trees = GBTClassifier(labelCol="unwanted", featuresCol="features", maxIter=8, maxDepth=3, seed=5)
+    made = url_features(labelled, suffixes, edges, label=F.col("unwanted"))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(made)
+    trees = GBTClassifier(labelCol="unwanted", featuresCol="features", maxIter=12, maxDepth=3, minInstancesPerNode=6, seed=5)
     return trees.fit(rows.select("features", "unwanted").coalesce(1))
 
 
@@ -199,12 +306,15 @@ def judge_urls(
     The longest rule that fits decides; other URLs are blocked where the trees
     give them a chance of more than a half of being unwanted.  A null URL, or
     one without ``://``, has an empty host and path and is left to the trees.
+    ``labelled`` (``url``, ``unwanted`` 0 or 1) must be small enough for one task:
+    thousands of URLs, not millions.
     """
     labelled = labelled if labelled is not None else labelled_urls(pages)
     suffixes = suffix_statistics(labelled)
-    model = train_url_model(labelled, suffixes)
+    edges = edge_statistics(labelled)
+    model = train_url_model(labelled, suffixes, edges)
     rows = pages.select(F.col(key), F.col(url).alias("url"))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(url_features(rows, suffixes))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(url_features(rows, suffixes, edges))
     scored = model.transform(rows)
     chance = vector_to_array("probability")[1]
     host, path = host_of(F.col("url")), path_of(F.col("url"))

@@ -93,6 +93,13 @@ def test_urls_of_unseen_hosts_are_judged_by_more_than_hyphens(spark):
     assert len(wrong) <= 2, wrong
 
 
+def test_urls_of_ordinary_sites_whose_names_contain_unwanted_words_are_allowed(spark):
+    hosts = ["www.cambridge.org/core/books", "www.sussex.ac.uk/study", "www.betterhealth.gov.au/", "www.scampi-recipes.example/en/3"]
+    rows = spark.createDataFrame([(k, f"https://{h}", "x") for k, h in enumerate(hosts)] * 2, "page_id long, url string, suffix string")
+    got = urls.judge_urls(rows, rules=()).collect()
+    assert [r["host"] for r in got if r["verdict"] != "allow"] == [] and len(got) == 2 * len(hosts)
+
+
 def test_quality_counts_equal_plain_python(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for r in quality.judge_quality(docs).collect():
