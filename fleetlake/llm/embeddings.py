@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,13 @@ from fleetlake.llm.components import connected_components
 from fleetlake.session import checkpoint_root
 
 LEAST_COSINE = 0.9
-# Vectors are spread over this many shards, or more where a shard would exceed SHARD_ROWS.
+# Vectors are spread over this many shards, or more where a shard would hold more numbers than this.
 SHARDS = 12
-SHARD_ROWS = 250_000
-# Queries that one task holds at a time.
-BLOCK_ROWS = 20_000
+SHARD_NUMBERS = 8_000_000
+# Queries that one task takes through a shard; it holds one Arrow batch of them at a time.
+BLOCK_ROWS = 250_000
+# Numbers compared at a time in double precision.
+CONFIRM_NUMBERS = 1 << 20
 FIRST_BEAM = 16
 LEAST_RECALL = 0.98
 # Room for 32-bit rounding in the search; each pair found is confirmed in double precision.
@@ -63,32 +66,49 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     beam = FIRST_BEAM
     while beam < len(graph.vectors) and hnsw.recall(graph, beam, LEAST_COSINE) < LEAST_RECALL:
         beam *= 2
-    graph.layers = [layer.astype(np.int32) for layer in graph.layers]
-    stored = pickle.dumps((graph, exact, rows["id"].to_numpy(), rows["copies"].to_numpy(), beam))
+    layers = [layer.astype(np.int32) for layer in graph.layers]
+    stored = pickle.dumps((layers, exact, rows["id"].to_numpy(), rows["copies"].to_numpy(), beam))
     return pd.DataFrame({"width": [rows["width"].iloc[0]], "shard": [rows["shard"].iloc[0]], "graph": [stored]})
 
 
-def _query(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+def _confirmed(wanted: np.ndarray, exact: np.ndarray, q: np.ndarray, v: np.ndarray, sims: np.ndarray) -> np.ndarray:
+    """Whether each pair is near enough; those close to the limit are compared in double precision."""
+    good = sims >= LEAST_COSINE + SLACK
+    unsure = np.flatnonzero(~good)
+    size = max(1, CONFIRM_NUMBERS // exact.shape[1])
+    for k in range(0, len(unsure), size):
+        some = unsure[k : k + size]
+        good[some] = np.einsum("nd,nd->n", wanted[q[some]], exact[v[some]]) >= LEAST_COSINE
+    return good
+
+
+def _links(graph: hnsw.Graph, exact: np.ndarray, ids: np.ndarray, copies: np.ndarray, beam: int, queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Per query the vectors linked in this shard, and links that join the same groups as all pairs would."""
-    if not len(queries) or not len(index):
-        return pd.DataFrame({"id": [], "links": [], "other": []})
-    graph, exact, ids, copies, beam = pickle.loads(index["graph"].iloc[0])
     wanted = _unit(np.stack(queries["vector"].to_numpy()).astype(np.float64))
     own = queries["id"].to_numpy()
-    q, v = hnsw.within(graph, wanted.astype(np.float32), beam, LEAST_COSINE - SLACK)
-    near = np.concatenate([
-        np.einsum("nd,nd->n", wanted[q[k : k + BLOCK_ROWS]], exact[v[k : k + BLOCK_ROWS]]) for k in range(0, len(q) + 1, BLOCK_ROWS)
-    ])
-    good = (near >= LEAST_COSINE) & (own[q] != ids[v])
-    q, v = q[good], v[good]
-    links = np.bincount(q, copies[v], len(own)).astype(np.int64)
-    node, lowest = local_components(own[q], ids[v])
+    links = np.zeros(len(own), np.int64)
+    for q, v, sims in hnsw.within(graph, wanted.astype(np.float32), beam, LEAST_COSINE - SLACK):
+        good = _confirmed(wanted, exact, q, v, sims) & (own[q] != ids[v])
+        q, v = q[good], v[good]
+        links += np.bincount(q, copies[v], len(own)).astype(np.int64)
+        node, lowest = local_components(own[q], ids[v])
+        yield pd.DataFrame({"id": node, "links": np.zeros(len(node), np.int64), "other": lowest})
     some = links > 0
-    return pd.DataFrame({
-        "id": np.concatenate([own[some], node]),
-        "links": np.concatenate([links[some], np.zeros(len(node), np.int64)]),
-        "other": np.concatenate([own[some], lowest]),
-    })
+    yield pd.DataFrame({"id": own[some], "links": links[some], "other": own[some]})
+
+
+def _query(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Search the stored graph of each width for the queries of that width, which follow it."""
+    held, shard = None, ()
+    for rows in batches:
+        for width, part in rows.groupby("width"):
+            stored = part["graph"].dropna()
+            if len(stored):
+                layers, exact, *rest = pickle.loads(stored.iloc[0])
+                held, shard = width, (hnsw.Graph(exact.astype(np.float32), layers), exact, *rest)
+            queries = part[part["graph"].isna()]
+            if held == width and len(queries):
+                yield from _links(*shard, queries)
 
 
 def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -103,16 +123,18 @@ def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).withColumn("usable", usable(F.col("vector")))
     distinct = rows.filter("usable").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("width", F.size("vector")).checkpoint()
-    n = distinct.count()
-    shards, blocks = max(SHARDS, -(-n // SHARD_ROWS)), max(1, -(-n // BLOCK_ROWS))
+    n, numbers = distinct.agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0))).first()
+    shards, blocks = max(SHARDS, -(-numbers // SHARD_NUMBERS)), max(1, -(-n // BLOCK_ROWS))
 
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     graphs = sharded.groupBy("width", "shard").applyInPandas(_build, "width int, shard int, graph binary").checkpoint()
-    numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    asked = distinct.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")).withColumn("shard", numbers(shards))
-    by = ["width", "shard", "block"]
-    index = graphs.withColumn("block", numbers(blocks)).groupBy(*by)
-    found = asked.groupBy(*by).cogroup(index).applyInPandas(_query, "id long, links long, other long").checkpoint()
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = distinct.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")).withColumn("shard", each(shards))
+    # Every task gets one shard's graphs and then streams a block of queries past them.
+    both = graphs.withColumn("block", each(blocks)).unionByName(asked.drop("copies"), allowMissingColumns=True)
+    cells = both.repartitionById(shards * blocks, F.col("shard") * blocks + F.col("block"))
+    cells = cells.sortWithinPartitions("width", F.col("graph").isNull()).select("width", "graph", "id", "vector")
+    found = cells.mapInPandas(_query, "id long, links long, other long").checkpoint()
 
     groups = connected_components(found.filter("id != other").select("id", "other"))
     linked = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -6,6 +6,7 @@ queries of the batch at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -13,8 +14,12 @@ import numpy as np
 NEIGHBOURS = 12
 BUILD_BEAM = 48
 BATCH = 512
-# Bytes that the table of visited nodes may take in one batch of queries.
-VISITED_BYTES = 1 << 25
+# Bytes that the tables of one batch of queries may take: visited nodes, beam and neighbours.
+BATCH_BYTES = 1 << 25
+# What a place in the beam takes while it moves, in bytes.
+PLACE_BYTES = 64
+# A query with more near nodes than this is compared with all of them.
+MOST_BEAM = 64
 
 
 @dataclass
@@ -82,7 +87,8 @@ def _walk(
 
 def search(graph: Graph, queries: np.ndarray, beam: int, down_to: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Walk down the layers to ``down_to`` and return the best nodes found there and their similarity."""
-    size = max(1, VISITED_BYTES // max(1, len(graph.vectors)))
+    nodes, width = graph.vectors.shape
+    size = max(1, BATCH_BYTES // max(nodes, PLACE_BYTES * beam, 8 * NEIGHBOURS * width))
     ids, sims = [], []
     for first in range(0, len(queries), size):
         part = queries[first : first + size]
@@ -166,19 +172,24 @@ def recall(graph: Graph, beam: int, least: float, sample: int = 256, seed: int =
     return float(((found == chosen[:, None]).any(axis=1) | (sims[:, -1] >= truth - 1e-4)).mean())
 
 
-def within(graph: Graph, queries: np.ndarray, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs found (query, node) of at least this similarity.
+def within(graph: Graph, queries: np.ndarray, beam: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All pairs found of at least this similarity: query, node and similarity, in portions of bounded size.
 
     A query whose beam is full of such nodes is searched again with twice the beam,
-    up to the whole graph.
+    and from ``MOST_BEAM`` on compared with every node, a few queries at a time.
     """
-    waiting = np.arange(len(queries))
-    out: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(waiting):
-        beam = min(beam, len(graph.vectors))
-        ids, sims = search(graph, queries[waiting], beam)
-        full = (sims[:, -1] >= least) & (beam < len(graph.vectors))
-        rows, places = np.nonzero((sims >= least) & (ids >= 0) & ~full[:, None])
-        out.append((waiting[rows], ids[rows, places]))
-        waiting, beam = waiting[full], 2 * beam
-    return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
+    for first in range(0, len(queries), BATCH_BYTES // (PLACE_BYTES * MOST_BEAM)):
+        waiting = np.arange(first, min(len(queries), first + BATCH_BYTES // (PLACE_BYTES * MOST_BEAM)))
+        width = beam
+        while len(waiting) and width < len(graph.vectors) and width <= max(beam, MOST_BEAM):
+            ids, sims = search(graph, queries[waiting], width)
+            full = sims[:, -1] >= least
+            rows, places = np.nonzero((sims >= least) & (ids >= 0) & ~full[:, None])
+            yield waiting[rows], ids[rows, places], sims[rows, places]
+            waiting, width = waiting[full], 2 * width
+        size = max(1, BATCH_BYTES // (8 * len(graph.vectors)))
+        for k in range(0, len(waiting), size):
+            some = waiting[k : k + size]
+            sims = queries[some] @ graph.vectors.T
+            rows, nodes = np.nonzero(sims >= least)
+            yield some[rows], nodes, sims[rows, nodes]
