@@ -117,3 +117,15 @@ def test_hourly_figures_do_not_depend_on_arrival(spark, scratch):
             hourly_metrics_stream(stream, path, os.path.join(folder, "ckpt"), {"availableNow": True}).awaitTermination()
         found = {(r[0], r[1].replace(tzinfo=None)): tuple(r)[2:] for r in read_hourly(spark, path).collect()}
         assert found == want
+
+
+def test_a_late_reading_revises_its_hour_without_stored_state(spark, scratch):
+    source, path, checkpoint = (os.path.join(scratch, name) for name in ("source", "hours", "checkpoint"))
+    at = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    for batch_id, value in (("b1", 1e300), ("b2", 1.01)):  # made-up readings of one hour
+        body = json.dumps({"metrics": [{"device_id": "a", "ts": "2024-01-01T05:30:00Z", "value": value}]})
+        spark.createDataFrame([(batch_id, at, body)], PAYLOADS).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(PAYLOADS).parquet(source)
+        hourly_metrics_stream(stream, path, checkpoint, {"availableNow": True}).awaitTermination()
+    assert [tuple(r)[2:] for r in read_hourly(spark, path).collect()] == [(2, 5e299, 1.01, 1e300)]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
