@@ -6,6 +6,7 @@ a whole table, so opening a few days of a long history stays cheap.
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -76,9 +77,15 @@ def empty_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str
 
     Spark's file scans split files by length and so skip empty ones; callers
     that must see every file add these back.  Only lengths are checked here,
-    no file is opened.
+    no file is opened.  A folder on a local or mounted disk is listed by Python itself:
+    asking the JVM for each file's length takes many times longer.
     """
     fs, p = _fs(spark, folder)
+    where = fs.makeQualified(p).toUri()
+    if where.getScheme() == "file":
+        with os.scandir(where.getPath()) as entries:
+            found = [(e.name, e.stat()) for e in entries if e.name.endswith(suffix) and e.stat().st_size == 0 and e.is_file()]
+        return [(name, info.st_mtime_ns // 1_000_000) for name, info in found]
     found = []
     for status in fs.listStatus(p):
         if status.getLen() == 0 and status.isFile():

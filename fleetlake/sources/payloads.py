@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.sources.files import empty_files
 
+# Tasks that a read is split into at most, or four for each core if that is more.
+MOST_TASKS = 1000
+
 
 def read_payloads(spark: SparkSession, folder: str, suffix: str = ".json") -> DataFrame:
     """One payload row per stored body file ``<batch_id>.json`` in ``folder``.
@@ -15,11 +18,13 @@ def read_payloads(spark: SparkSession, folder: str, suffix: str = ".json") -> Da
     file's modification time (as precise as the store keeps it) and ``body``
     the whole file decoded as UTF-8, byte for byte.  Bytes that are no UTF-8, as in an
     upload cut inside a character, become replacement characters.  Nothing is parsed here.
-    Files are read whole by the binary file source, which packs many small
-    files into each task.  That source skips empty files, so they are found
-    by their length in the folder listing and added as empty bodies.
+    Files are read whole by the binary file source, which packs some thirty small
+    files into each task; ``MOST_TASKS`` keeps millions of files from becoming
+    a hundred thousand tasks.  That source skips empty files, so they are found by their length
+    in the folder listing and added as empty bodies.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    files = files.coalesce(max(MOST_TASKS, 4 * spark.sparkContext.defaultParallelism))
     stem = r"([^/]+)" + suffix.replace(".", r"\.") + "$"
     bodies = files.select(
         F.regexp_extract(F.col("path"), stem, 1).alias("batch_id"),

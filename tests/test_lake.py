@@ -148,6 +148,23 @@ def test_read_payloads_keeps_bytes_and_times(spark, scratch):
     assert got["b-3"][1] == dt.datetime(2024, 5, 1, 0, 0, 2)
 
 
+def test_read_payloads_packs_many_files_into_few_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("fleetlake.sources.payloads.MOST_TASKS", 1, raising=False)
+    bound = 4 * spark.sparkContext.defaultParallelism
+    want = {f"b{i}": "{}" * (i % 5) for i in range(3 * bound)}  # made-up bodies, every fifth empty
+    for batch_id, body in want.items():
+        with open(os.path.join(scratch, f"{batch_id}.json"), "w") as fh:
+            fh.write(body)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # each file would be a task
+    try:
+        read = read_payloads(spark, scratch)
+        assert {r.batch_id: r.body for r in read.collect()} == want
+        assert read.where("body != ''").rdd.getNumPartitions() <= bound + spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
 def test_to_utc_text(spark):
     from fleetlake.functions import to_utc
 
